@@ -35,6 +35,9 @@ def _norm(v):
         return v.to_pydatetime()
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        # DuckDB hands DATE columns to pandas as midnight timestamps.
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
