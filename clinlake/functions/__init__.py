@@ -7,6 +7,7 @@ from clinlake.functions.columns import (
     current_rows,
     hours_between,
     midnight_utc,
+    null_safe_join,
     round_half_away,
     surrogate_id,
     trimmed,
@@ -16,6 +17,6 @@ from clinlake.functions.columns import (
 )
 
 __all__ = [
-    "acute", "birth_year", "class_code", "current_rows", "hours_between", "midnight_utc",
+    "acute", "birth_year", "class_code", "current_rows", "hours_between", "midnight_utc", "null_safe_join",
     "round_half_away", "surrogate_id", "trimmed", "utc_date", "DAY_US", "HOUR_US",
 ]

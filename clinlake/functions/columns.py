@@ -85,3 +85,17 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
 def birth_year(col: str = "birth_date_text") -> Column:
     """Birth year from the date as sent (YYYY, YYYY-MM or YYYY-MM-DD)."""
     return F.expr(f"try_cast(substring({col}, 1, 4) as bigint)")
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL, keeping the left key columns.
+
+    Used where a NULL key is a group of its own (visits without a hospital)."""
+    keys = list(keys)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = part if cond is None else cond & part
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from clinlake.constants import CATEGORIES, HRRP_CODES, READMISSION_DAYS, WASHOUT_DAYS
 from clinlake.functions import (
-    DAY_US, acute, current_rows, hours_between, midnight_utc, round_half_away, utc_date,
+    DAY_US, acute, current_rows, hours_between, midnight_utc, null_safe_join, round_half_away,
+    utc_date,
 )
 
 VISIT_COLUMNS = ["encounter_id", "patient_id", "hospital_id", "period_start", "period_end", "los_hours"]
@@ -197,17 +198,6 @@ def _category_grid(groups: DataFrame, by: Sequence[str]) -> DataFrame:
     return groups.select(*by, F.explode(F.array(*[F.lit(c) for c in CATEGORIES])).alias("hrrp_category"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join on keys where NULL matches NULL (a null hospital is its own group)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = part if cond is None else cond & part
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
-
-
 def readmission_by_condition(category_flags: DataFrame, by: Sequence[str] = (),
                              groups: DataFrame | None = None) -> DataFrame:
     """Index admissions, readmitted and rate per category: six rows per group even
@@ -216,7 +206,7 @@ def readmission_by_condition(category_flags: DataFrame, by: Sequence[str] = (),
     if by:
         base = groups if groups is not None else category_flags.select(*by).distinct()
         grid = _category_grid(base.select(*by).distinct(), by)
-        joined = _null_safe_join(grid, totals, [*by, "hrrp_category"])
+        joined = null_safe_join(grid, totals, [*by, "hrrp_category"], "left")
     else:
         grid = category_flags.sparkSession.createDataFrame(
             [(c, i) for i, c in enumerate(CATEGORIES)], "hrrp_category string, _ord int")
@@ -255,7 +245,7 @@ def readmission_baseline(allcause: DataFrame, by_cat: DataFrame,
     cat = _totals(by_cat, [*by, "hrrp_category"]).withColumnRenamed("hrrp_category", "category")
     groups = allcause.select(*by).distinct()
     grid = _category_grid(groups, by).withColumnRenamed("hrrp_category", "category")
-    cat_rows = _null_safe_join(grid, cat, [*by, "category"])
+    cat_rows = null_safe_join(grid, cat, [*by, "category"], "left")
     rows = overall.unionByName(cat_rows)
     return rows.select(
         *by, "category",
@@ -264,3 +254,16 @@ def readmission_baseline(allcause: DataFrame, by_cat: DataFrame,
         F.coalesce(F.col("readmitted"), F.lit(0)).cast("long").alias("readmitted"),
         _rate().alias("readmission_rate"),
         round_half_away("_avg_los", 1).alias("avg_los_hours"))
+
+
+def population_baseline(allcause: DataFrame, category_flags: DataFrame) -> DataFrame:
+    """The whole-population baseline in long form: an 'ALL' row from the all-cause
+    totals and one row per category (always six), as priced by the penalty model."""
+    overall = readmission_overall(allcause).select(
+        F.lit("ALL").alias("category"), "index_admissions", "patients", "readmission_rate",
+        "avg_los_hours")
+    cats = readmission_by_condition(category_flags).select(
+        F.col("hrrp_category").alias("category"), "index_admissions",
+        F.lit(None).cast("long").alias("patients"), "readmission_rate",
+        F.lit(None).cast("double").alias("avg_los_hours"))
+    return overall.unionByName(cats)
