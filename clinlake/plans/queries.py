@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinlake.operators import omop, population, quality, readmission
+from clinlake.operators import omop, penalty, population, quality, readmission
+from clinlake.plans import jobs
 from clinlake.sources.tables import FLAT_TABLES, read_table
 
 
@@ -188,3 +189,54 @@ def lab_monthly_series(spark, location):
 def lab_trend_forecast(spark, location):
     (obs,) = _t(spark, location, "observations")
     return population.lab_trend_forecast(population.lab_monthly_series(obs))
+
+
+# Penalty and savings over the whole-population baseline
+
+def _population_wide(spark, location):
+    enc, cond = _t(spark, location, "encounters", "conditions")
+    allcause, by_cat = readmission.readmission_flags(enc, cond)
+    baseline = readmission.population_baseline(allcause, by_cat)
+    return baseline, penalty.baseline_wide(baseline)
+
+
+def condition_excess(spark, location):
+    return penalty.condition_excess(_population_wide(spark, location)[1])
+
+
+def hrrp_penalty(spark, location):
+    return penalty.hrrp_penalty(_population_wide(spark, location)[1])
+
+
+def savings_surface(spark, location):
+    return penalty.savings_surface(_population_wide(spark, location)[1])
+
+
+def surface_matrices(spark, location):
+    return penalty.surface_matrices(savings_surface(spark, location))
+
+
+def baseline_report(spark, location):
+    return penalty.baseline_report(_population_wide(spark, location)[0])
+
+
+def scenario_lookup(spark, location):
+    return penalty.scenario_lookup(savings_surface(spark, location))
+
+
+def top_penalty_scenarios(spark, location):
+    return penalty.top_penalty_scenarios(savings_surface(spark, location))
+
+
+# Jobs that write their results
+
+def readmission_baseline_job(spark, location):
+    return jobs.readmission_baseline_job(spark, location)
+
+
+def hrrp_savings_job(spark, location):
+    return jobs.hrrp_savings_job(spark, location)
+
+
+def omop_cdm_build(spark, location):
+    return jobs.omop_cdm_build(spark, location)
