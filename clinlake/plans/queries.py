@@ -8,8 +8,9 @@ with declared schemas, and applies one operator of ``clinlake.operators``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clinlake.operators import omop, penalty, population, quality, readmission
+from clinlake.operators import omop, penalty, population, quality, readmission, whatif
 from clinlake.plans import jobs
 from clinlake.sources.tables import FLAT_TABLES, read_table
 
@@ -240,3 +241,63 @@ def hrrp_savings_job(spark, location):
 
 def omop_cdm_build(spark, location):
     return jobs.omop_cdm_build(spark, location)
+
+
+# What-if analysis over reported hospital figures
+
+def _hospital_err(spark, location):
+    (mix,) = _t(spark, location, "hospital_condition_mix")
+    return whatif.hospital_condition_err(mix)
+
+
+def hospital_condition_err(spark, location):
+    return _hospital_err(spark, location)
+
+
+def hospital_penalty(spark, location):
+    (hosp,) = _t(spark, location, "hospitals")
+    return whatif.hospital_penalty(_hospital_err(spark, location), hosp)
+
+
+def project_savings(spark, location):
+    (hosp,) = _t(spark, location, "hospitals")
+    return whatif.project_savings(_hospital_err(spark, location), hosp)
+
+
+def breakeven(spark, location):
+    return whatif.breakeven(_hospital_err(spark, location))
+
+
+def condition_priority(spark, location):
+    (hosp,) = _t(spark, location, "hospitals")
+    err = _hospital_err(spark, location)
+    return whatif.condition_priority(err, whatif.hospital_penalty(err, hosp), hosp)
+
+
+def peer_group_err(spark, location):
+    (hosp,) = _t(spark, location, "hospitals")
+    return whatif.peer_group_err(_hospital_err(spark, location), hosp)
+
+
+def err_threshold_alerts(spark, location):
+    return whatif.err_threshold_alerts(*_t(spark, location, "hospital_condition_mix"))
+
+
+# Interventions on measured index admissions, scored with the fixed stand-in risk
+
+def _scored_index_admissions(spark, location):
+    enc, cond = _t(spark, location, "encounters", "conditions")
+    flags = readmission.condition_readmission_flags(enc, cond).filter(F.col("hospital_id").isNotNull())
+    return flags.withColumn("risk", whatif.stand_in_risk(F.col("los_hours")))
+
+
+def target_err(spark, location):
+    return whatif.target_err(_scored_index_admissions(spark, location))
+
+
+def patients_to_breakeven(spark, location):
+    return whatif.patients_to_breakeven(_scored_index_admissions(spark, location))
+
+
+def care_worklist(spark, location):
+    return whatif.care_worklist(_scored_index_admissions(spark, location))
