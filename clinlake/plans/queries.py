@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clinlake.operators import omop, penalty, population, quality, readmission, whatif
 from clinlake.plans import jobs
+from clinlake.sources import fhir
 from clinlake.sources.tables import FLAT_TABLES, read_table
 
 
@@ -301,3 +302,49 @@ def patients_to_breakeven(spark, location):
 
 def care_worklist(spark, location):
     return whatif.care_worklist(_scored_index_admissions(spark, location))
+
+
+# The raw FHIR change feed
+
+def fhir_feed_ingest(spark, location):
+    return fhir.fhir_feed_ingest(*_t(spark, location, "fhir_resources"))
+
+
+def fhir_feed_quarantine(spark, location):
+    return fhir.fhir_feed_quarantine(*_t(spark, location, "fhir_resources"))
+
+
+def fhir_flatten_patient(spark, location):
+    return fhir.flatten_patient(*_t(spark, location, "fhir_resources"))
+
+
+def fhir_flatten_encounter(spark, location):
+    return fhir.flatten_encounter(*_t(spark, location, "fhir_resources"))
+
+
+def fhir_flatten_condition(spark, location):
+    return fhir.flatten_condition(*_t(spark, location, "fhir_resources"))
+
+
+def fhir_flatten_procedure(spark, location):
+    return fhir.flatten_procedure(*_t(spark, location, "fhir_resources"))
+
+
+def fhir_flatten_medication_request(spark, location):
+    return fhir.flatten_medication_request(*_t(spark, location, "fhir_resources"))
+
+
+def fhir_flatten_observation(spark, location):
+    return fhir.flatten_observation(*_t(spark, location, "fhir_resources"))
+
+
+def fhir_flatten_diagnostic_report(spark, location):
+    return fhir.flatten_diagnostic_report(*_t(spark, location, "fhir_resources"))
+
+
+def fhir_flatten_immunization(spark, location):
+    return fhir.flatten_immunization(*_t(spark, location, "fhir_resources"))
+
+
+def encounter_upsert_merge(spark, location):
+    return fhir.encounter_upsert_merge(*_t(spark, location, "encounters", "fhir_resources"))
