@@ -114,3 +114,73 @@ def hrrp_savings_job(spark: SparkSession, location: str, table: str = "hrrp_savi
 
 def default_grid_size() -> int:
     return K.GRID_MULTIPLIER_COUNT * K.GRID_REVENUE_COUNT
+
+
+def readmission_risk_job(spark: SparkSession, location: str, table: str = "readmission_risk_scores",
+                         model_path: str | None = None, holdout_fraction: float = 0.2) -> DataFrame:
+    """Build discharge features, fit the readmission model on a patient-level split,
+    save it, reload it to score every stay, tier the scores and write them.
+
+    Patients go to the held-out part by a hash of their id, so every stay of a
+    patient lands on the same side. Held-out AUC and the training calibration gap
+    are written to ``<table>_metrics``.
+    """
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from clinlake.operators import models
+    enc, cond, pat = (read_table(spark, location, n) for n in ("encounters", "conditions", "patients"))
+    features = sinks.write_table(models.readmission_features(enc, cond, pat), f"{table}_features")
+    bucket = F.pmod(F.xxhash64("patient_id"), F.lit(1000)) < int(holdout_fraction * 1000)
+    train, held_out = features.filter(~bucket), features.filter(bucket)
+    path = model_path or sinks.new_run_folder(spark, "readmission_model")
+    models.fit_readmission_model(train).write().save(path)
+    model = PipelineModel.load(path)
+    scores = models.score_readmission(model, features).withColumn(
+        "risk_tier", models.risk_tier(F.col("readmission_risk")))
+    written = sinks.write_table(scores, table, table_comment="30-day readmission risk per inpatient stay")
+    labelled = written.join(features.select("encounter_id", "readmitted_30d"), "encounter_id")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="readmission_risk", labelCol="_label").evaluate(
+        labelled.join(held_out.select("encounter_id"), "encounter_id", "left_semi")
+        .withColumn("_label", F.col("readmitted_30d").cast("double")))
+    train_stats = labelled.join(train.select("encounter_id"), "encounter_id", "left_semi").agg(
+        F.avg("readmission_risk").alias("mean_risk"), F.avg("readmitted_30d").alias("label_rate"))
+    metrics = train_stats.select(F.lit(float(auc)).alias("holdout_auc"), "mean_risk", "label_rate",
+                                 F.lit(path).alias("model_path"))
+    sinks.write_table(metrics, f"{table}_metrics", table_comment="Held-out metrics of the readmission model")
+    return written.select("encounter_id", "patient_id", "readmission_risk", "risk_tier")
+
+
+def patient_segmentation_job(spark: SparkSession, location: str, table: str = "patient_segments",
+                             model_path: str | None = None, k: int = 5) -> DataFrame:
+    """Build patient features, fit k-means segments, save the model and centroids,
+    write the assignments and the segment profiles computed from them."""
+    from pyspark.ml import PipelineModel
+
+    from clinlake.operators import models
+    pat, cond, meds, enc = (read_table(spark, location, n) for n in
+                            ("patients", "conditions", "medication_requests", "encounters"))
+    features = sinks.write_table(models.patient_features(pat, cond, meds, enc), f"{table}_features")
+    path = model_path or sinks.new_run_folder(spark, "segment_model")
+    models.fit_segments(features, k).write().save(path)
+    model = PipelineModel.load(path)
+    centers = model.stages[-1].clusterCenters()
+    centroid_rows = [(i, [float(x) for x in c]) for i, c in enumerate(centers)]
+    sinks.write_table(spark.createDataFrame(centroid_rows, "cluster int, center array<double>"),
+                      f"{table}_centroids", table_comment="Standardised k-means centroids")
+    assigned = sinks.write_table(models.assign_segments(model, features), table,
+                                 table_comment="Patient segment assignments")
+    sinks.write_table(models.segment_profiles(assigned, features), f"{table}_profiles",
+                      table_comment="Profiles of the patient segments")
+    return assigned
+
+
+def lab_forecast_job(spark: SparkSession, location: str, table: str = "lab_forecast") -> DataFrame:
+    """Write the monthly series of the ten most frequent labs, then their 12-month
+    forecasts computed from the written series."""
+    from clinlake.operators import population
+    obs = read_table(spark, location, "observations")
+    series = sinks.write_table(population.lab_monthly_series(obs), f"{table}_series",
+                               table_comment="Monthly population mean of the most frequent labs")
+    return sinks.write_table(population.lab_trend_forecast(series), table,
+                             table_comment="Twelve-month lab forecasts: linear trend plus calendar-month effect")

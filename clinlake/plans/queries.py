@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import omop, penalty, population, quality, readmission, whatif
+from clinlake.operators import models, omop, penalty, population, quality, readmission, whatif
 from clinlake.plans import jobs
 from clinlake.sources import fhir
 from clinlake.sources.tables import FLAT_TABLES, read_table
@@ -348,3 +348,68 @@ def fhir_flatten_immunization(spark, location):
 
 def encounter_upsert_merge(spark, location):
     return fhir.encounter_upsert_merge(*_t(spark, location, "encounters", "fhir_resources"))
+
+
+# Features and models
+
+def _readmission_features(spark, location):
+    enc, cond, pat = _t(spark, location, "encounters", "conditions", "patients")
+    return models.readmission_features(enc, cond, pat)
+
+
+def _patient_features(spark, location):
+    pat, cond, meds, enc = _t(spark, location, "patients", "conditions", "medication_requests", "encounters")
+    return models.patient_features(pat, cond, meds, enc)
+
+
+def readmission_features(spark, location):
+    return _readmission_features(spark, location)
+
+
+def patient_features(spark, location):
+    return _patient_features(spark, location)
+
+
+def readmission_predictor(spark, location):
+    return models.readmission_predictor(_readmission_features(spark, location))
+
+
+def readmission_risk_tiers(spark, location):
+    scored = models.stand_in_readmission_risk(_readmission_features(spark, location))
+    return models.readmission_risk_tiers(scored)
+
+
+def high_risk_patients(spark, location):
+    features = _readmission_features(spark, location)
+    return models.high_risk_patients(models.stand_in_readmission_risk(features), features)
+
+
+def mortality_risk(spark, location):
+    (pat,) = _t(spark, location, "patients")
+    return models.mortality_risk(_patient_features(spark, location), pat)
+
+
+def patient_segments(spark, location):
+    return models.patient_segments(_patient_features(spark, location))
+
+
+def segment_profiles(spark, location):
+    features = _patient_features(spark, location)
+    return models.segment_profiles(models.stand_in_segments(features), features)
+
+
+def drug_condition_lift(spark, location):
+    meds, cond, pat = _t(spark, location, "medication_requests", "conditions", "patients")
+    return models.drug_condition_lift(meds, cond, pat)
+
+
+def readmission_risk_job(spark, location):
+    return jobs.readmission_risk_job(spark, location)
+
+
+def patient_segmentation_job(spark, location):
+    return jobs.patient_segmentation_job(spark, location)
+
+
+def lab_forecast_job(spark, location):
+    return jobs.lab_forecast_job(spark, location)
