@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clinlake.operators import models, omop, penalty, population, quality, readmission, whatif
 from clinlake.plans import jobs
 from clinlake.sources import fhir
-from clinlake.sources.tables import FLAT_TABLES, read_table
+from clinlake.sources.tables import FLAT_TABLES, read_table, table_path
 
 
 def _t(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
@@ -413,3 +413,25 @@ def patient_segmentation_job(spark, location):
 
 def lab_forecast_job(spark, location):
     return jobs.lab_forecast_job(spark, location)
+
+
+# Streaming ingest, run to completion over the table as it stands
+
+def fhir_stream_ingest(spark, location):
+    from clinlake.sources import sinks
+    from clinlake.streaming import feed_stream
+    run = sinks.new_run_folder(spark, "fhir_stream")
+    query = feed_stream.start_feed_stream(spark, table_path(location, "fhir_resources"),
+                                          run + "/out", run + "/checkpoint")
+    query.awaitTermination()
+    return feed_stream.read_output(spark, run + "/out", "accepted")
+
+
+def allcause_readmissions_stream(spark, location):
+    from clinlake.sources import sinks
+    from clinlake.streaming import readmission_stream
+    run = sinks.new_run_folder(spark, "readmission_stream")
+    query = readmission_stream.start_readmission_stream(spark, table_path(location, "encounters"),
+                                                        run + "/out", run + "/checkpoint")
+    query.awaitTermination()
+    return readmission_stream.read_flags(spark, run + "/out")

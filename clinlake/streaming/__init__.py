@@ -1,0 +1,23 @@
+"""Structured Streaming jobs over the feed and the encounter log."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over a Parquet folder, or over one Parquet file (streamed from
+    its folder with a file-name filter), with a declared schema."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.isFile(p):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
