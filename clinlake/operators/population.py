@@ -20,15 +20,6 @@ from clinlake.operators.omop import visit_concept
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 
-def _one_row_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_k", F.lit(1))
-
-
-def _scalar_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (a scalar subquery)."""
-    return _one_row_key(df).join(F.broadcast(_one_row_key(one_row)), "_k").drop("_k")
-
-
 def _age(as_of: dt.date) -> Column:
     return (F.lit(as_of.year) - birth_year()).cast("long")
 
@@ -135,9 +126,10 @@ def condition_prevalence(conditions: DataFrame, patients: DataFrame, k: int = 20
     per_code = _current_codes(conditions, "code").groupBy("code").agg(
         F.count(F.lit(1)).cast("long").alias("occurrences"),
         F.countDistinct("patient_id").cast("long").alias("patients"))
-    population = current_rows(patients).agg(F.countDistinct("resource_id").alias("_population"))
-    pct = round_half_away(F.try_divide(F.col("patients") * 100.0, F.col("_population").cast("double")), 1)
-    return (_scalar_join(per_code, population)
+    # A scalar subquery: evaluated once and inlined, no join.
+    population = current_rows(patients).agg(F.countDistinct("resource_id")).scalar()
+    pct = round_half_away(F.try_divide(F.col("patients") * 100.0, population.cast("double")), 1)
+    return (per_code
             .select("code", "occurrences", "patients", pct.alias("pct_of_population"))
             .orderBy(F.desc("patients"), F.desc("occurrences"), F.asc("code")).limit(k))
 

@@ -80,14 +80,18 @@ def table_quality(df: DataFrame, table_name: str, patient_ids: DataFrame | None)
         orphans = F.lit(None).cast("long").alias("orphan_rows")
     current_stats = flagged.agg(missing, orphans)
 
-    key = F.lit(1).alias("_k")
-    joined = (counts.select(key, "*").join(distinct_rows.select(key, "*"), "_k")
-              .join(current_stats.select(key, "*"), "_k"))
-    return joined.select(
+    # Each statistic is a scalar subquery over one aggregate; Spark merges the
+    # subqueries that read the same aggregate, so each aggregate runs once.
+    def one(frame: DataFrame, col: str):
+        return frame.select(col).scalar()
+    return df.sparkSession.range(1).select(
         F.lit(table_name).alias("table_name"),
-        F.col("rows").cast("long"), F.col("resources").cast("long"),
-        (F.col("rows") - F.col("_distinct")).cast("long").alias("exact_copies"),
-        F.col("superseded_rows").cast("long"), "missing_code", "orphan_rows")
+        one(counts, "rows").cast("long").alias("rows"),
+        one(counts, "resources").cast("long").alias("resources"),
+        (one(counts, "rows") - one(distinct_rows, "_distinct")).cast("long").alias("exact_copies"),
+        one(counts, "superseded_rows").cast("long").alias("superseded_rows"),
+        one(current_stats, "missing_code").alias("missing_code"),
+        one(current_stats, "orphan_rows").alias("orphan_rows"))
 
 
 def clinical_data_quality(tables: dict[str, DataFrame]) -> DataFrame:
