@@ -38,11 +38,12 @@ def _after(prefix: str, path: str) -> Column:
 def validate_feed(feed: DataFrame) -> DataFrame:
     """Every feed record with ``reason`` (NULL when accepted), the parsed body
     ``_doc``, the url's type and id, and the trimmed body."""
-    body = F.trim(F.col("raw_json"))
+    # Spark's trim removes spaces only; JSON white space also has tabs and line breaks.
+    body = F.regexp_replace(F.col("raw_json"), r"^\s+|\s+$", "")
     url = F.regexp_extract(F.col("request_url"), r"^([A-Za-z]+)/([^/\s]+)$", 0)
     url_type = F.when(url != "", F.regexp_extract("request_url", r"^([A-Za-z]+)/", 1))
     url_id = F.when(url != "", F.regexp_extract("request_url", r"/([^/\s]+)$", 1))
-    wrapped = F.expr("try_parse_json(concat('[', trim(raw_json), ']'))")
+    wrapped = F.expr("try_parse_json(concat('[', raw_json, ']'))")
     parsed = (feed
               .withColumn("_url_type", url_type).withColumn("_url_id", url_id)
               .withColumn("_body", body)
