@@ -161,17 +161,43 @@ def condition_index_admissions(encounters: DataFrame, conditions: DataFrame,
                                        code_map=code_map).select(*CATEGORY_VISIT_COLUMNS)
 
 
+ALL = "ALL"
+
+
+def _onset_maps(conditions: DataFrame, code_map=None) -> DataFrame:
+    """One row per patient: a map category -> earliest onset day."""
+    return (_first_onsets(conditions, code_map)
+            .groupBy("patient_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("hrrp_category", "_first_onset"))).alias("_onsets")))
+
+
+def combined_readmission_flags(encounters: DataFrame, conditions: DataFrame,
+                               washout_days: int = WASHOUT_DAYS, days: int = READMISSION_DAYS,
+                               code_map=None) -> DataFrame:
+    """All-cause (category 'ALL') and per-category index admissions with their flag,
+    from one flagging pass and one washout window.
+
+    Each finished acute visit is expanded into 'ALL' plus every category whose first
+    onset is on or before its start (read from a per-patient onset map, so the join
+    matches at most one row per visit); the washout then runs per (patient, category),
+    which the patient partitioning already satisfies.
+    """
+    flagged = flag_finished_visits(acute_visits(encounters), days)
+    joined = flagged.join(_onset_maps(conditions, code_map), "patient_id", "left")
+    held = F.map_keys(F.map_filter("_onsets", lambda k, v: v <= F.col("period_start")))
+    cats = F.array_union(F.array(F.lit(ALL)), F.coalesce(held, F.array().cast("array<string>")))
+    rows = joined.select(*VISIT_COLUMNS, "readmitted_30d", F.explode(cats).alias("hrrp_category"))
+    return _after_washout(rows, ["patient_id", "hrrp_category"], washout_days).select(
+        *CATEGORY_VISIT_COLUMNS, "readmitted_30d")
+
+
 def readmission_flags(encounters: DataFrame, conditions: DataFrame,
                       washout_days: int = WASHOUT_DAYS, days: int = READMISSION_DAYS,
                       code_map=None) -> tuple[DataFrame, DataFrame]:
-    """All-cause and per-category flags from one flagging pass over the visits."""
-    flagged = flag_finished_visits(acute_visits(encounters), days)
-    allcause = _after_washout(flagged, ["patient_id"], washout_days).select(
-        *VISIT_COLUMNS, "readmitted_30d")
-    pairs = _category_visits(flagged, conditions, code_map)
-    by_cat = _after_washout(pairs, ["patient_id", "hrrp_category"], washout_days).select(
-        *CATEGORY_VISIT_COLUMNS, "readmitted_30d")
-    return allcause, by_cat
+    """All-cause and per-category flags as two frames (both read one combined plan)."""
+    combined = combined_readmission_flags(encounters, conditions, washout_days, days, code_map)
+    allcause = combined.filter(F.col("hrrp_category") == ALL).select(*VISIT_COLUMNS, "readmitted_30d")
+    return allcause, combined.filter(F.col("hrrp_category") != ALL)
 
 
 def _totals(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -224,11 +250,9 @@ def readmission_monthly_by_hospital(encounters: DataFrame, conditions: DataFrame
     Flags are set over each patient's whole history before grouping, so a
     readmission at another hospital or in the next month still counts.
     """
-    allcause, by_cat = readmission_flags(encounters, conditions)
+    combined = combined_readmission_flags(encounters, conditions)
     month = F.trunc(utc_date("period_end"), "month").alias("discharge_month")
-    rows = (allcause.select("hospital_id", month, F.lit("ALL").alias("hrrp_category"), "readmitted_30d")
-            .unionByName(by_cat.select("hospital_id", month, "hrrp_category", "readmitted_30d")))
-    return (rows.groupBy("hospital_id", "discharge_month", "hrrp_category")
+    return (combined.groupBy("hospital_id", month, "hrrp_category")
             .agg(F.count(F.lit(1)).alias("index_admissions"),
                  F.sum("readmitted_30d").cast("long").alias("readmitted"))
             .select("hospital_id", "discharge_month", "hrrp_category",
@@ -236,34 +260,48 @@ def readmission_monthly_by_hospital(encounters: DataFrame, conditions: DataFrame
                     _rate().alias("readmission_rate")))
 
 
-def readmission_baseline(allcause: DataFrame, by_cat: DataFrame,
-                         by: Sequence[str] = ("hospital_id",)) -> DataFrame:
-    """Seven rows per group with an all-cause index admission: 'ALL' and the six
-    categories, with index admissions, patients, readmitted, rate and mean stay."""
-    by = list(by)
-    overall = _totals(allcause, by).withColumn("category", F.lit("ALL"))
-    cat = _totals(by_cat, [*by, "hrrp_category"]).withColumnRenamed("hrrp_category", "category")
-    groups = allcause.select(*by).distinct()
-    grid = _category_grid(groups, by).withColumnRenamed("hrrp_category", "category")
-    cat_rows = null_safe_join(grid, cat, [*by, "category"], "left")
-    rows = overall.unionByName(cat_rows)
-    return rows.select(
-        *by, "category",
-        F.coalesce(F.col("index_admissions"), F.lit(0)).cast("long").alias("index_admissions"),
-        F.coalesce(F.col("patients"), F.lit(0)).cast("long").alias("patients"),
-        F.coalesce(F.col("readmitted"), F.lit(0)).cast("long").alias("readmitted"),
-        _rate().alias("readmission_rate"),
-        round_half_away("_avg_los", 1).alias("avg_los_hours"))
-
+def readmission_baseline(combined: DataFrame, by: Sequence[str] = ("hospital_id",)) -> DataFrame:
+    """Seven rows per group: 'ALL' and the six categories, with index admissions,
+    patients, readmitted, rate (4 dp) and mean stay (1 dp). With grouping columns,
+    only groups with an all-cause index admission appear; without, the single
+    population group always appears.
 
-def population_baseline(allcause: DataFrame, category_flags: DataFrame) -> DataFrame:
-    """The whole-population baseline in long form: an 'ALL' row from the all-cause
-    totals and one row per category (always six), as priced by the penalty model."""
-    overall = readmission_overall(allcause).select(
-        F.lit("ALL").alias("category"), "index_admissions", "patients", "readmission_rate",
-        "avg_los_hours")
-    cats = readmission_by_condition(category_flags).select(
-        F.col("hrrp_category").alias("category"), "index_admissions",
-        F.lit(None).cast("long").alias("patients"), "readmission_rate",
-        F.lit(None).cast("double").alias("avg_los_hours"))
-    return overall.unionByName(cats)
+    Two aggregations: per (group, category, patient) first, which the patient
+    partitioning of the flags already satisfies (no shuffle), then per group with
+    one conditional aggregate per category, so distinct patients need no
+    distinct-aggregate expansion and empty categories still get a row.
+    """
+    by = list(by)
+    per_patient = combined.groupBy(*by, "hrrp_category", "patient_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("readmitted_30d").alias("_r"), F.sum("los_hours").alias("_los"))
+    cats = [ALL, *CATEGORIES]
+    aggs = []
+    for i, c in enumerate(cats):
+        hit = F.col("hrrp_category") == c
+        aggs += [F.sum(F.when(hit, F.col("_n"))).alias(f"n{i}"), F.count_if(hit).alias(f"p{i}"),
+                 F.sum(F.when(hit, F.col("_r"))).alias(f"r{i}"), F.sum(F.when(hit, F.col("_los"))).alias(f"l{i}")]
+    wide = per_patient.groupBy(*by).agg(*aggs)
+    if by:
+        wide = wide.filter(F.col("n0") > 0)
+    rows = F.array(*[F.struct(F.lit(c).alias("category"), F.col(f"n{i}").alias("n"), F.col(f"p{i}").alias("p"),
+                              F.col(f"r{i}").alias("r"), F.col(f"l{i}").alias("l"))
+                     for i, c in enumerate(cats)])
+    long = wide.select(*by, F.inline(rows))
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    return long.select(
+        *by, "category", n.alias("index_admissions"),
+        F.coalesce(F.col("p"), F.lit(0)).cast("long").alias("patients"),
+        F.coalesce(F.col("r"), F.lit(0)).cast("long").alias("readmitted"),
+        round_half_away(F.try_divide(F.col("r").cast("double"), n.cast("double")), 4).alias("readmission_rate"),
+        round_half_away(F.try_divide(F.col("l").cast("double"), n.cast("double")), 1).alias("avg_los_hours"))
+
+
+def population_baseline(combined: DataFrame) -> DataFrame:
+    """The whole-population baseline in long form: an 'ALL' row and one row per
+    category (always six), as priced by the penalty model. Category rows carry no
+    patient count or mean stay."""
+    b = readmission_baseline(combined, by=())
+    is_all = F.col("category") == ALL
+    return b.select("category", "index_admissions",
+                    F.when(is_all, F.col("patients")).alias("patients"), "readmission_rate",
+                    F.when(is_all, F.col("avg_los_hours")).alias("avg_los_hours"))

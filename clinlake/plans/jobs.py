@@ -43,8 +43,8 @@ def omop_cdm_build(spark: SparkSession, location: str, prefix: str = "") -> Data
 def _hospital_baseline(spark: SparkSession, location: str) -> DataFrame:
     enc = read_table(spark, location, "encounters")
     cond = read_table(spark, location, "conditions")
-    allcause, by_cat = readmission.readmission_flags(enc, cond)
-    return readmission.readmission_baseline(allcause, by_cat, by=["hospital_id"])
+    return readmission.readmission_baseline(readmission.combined_readmission_flags(enc, cond),
+                                            by=["hospital_id"])
 
 
 def readmission_baseline_job(spark: SparkSession, location: str,

@@ -197,8 +197,7 @@ def lab_trend_forecast(spark, location):
 
 def _population_wide(spark, location):
     enc, cond = _t(spark, location, "encounters", "conditions")
-    allcause, by_cat = readmission.readmission_flags(enc, cond)
-    baseline = readmission.population_baseline(allcause, by_cat)
+    baseline = readmission.population_baseline(readmission.combined_readmission_flags(enc, cond))
     return baseline, penalty.baseline_wide(baseline)
 
 

@@ -46,9 +46,8 @@ def test_dry_run_writes_nothing(spark, sf0001):
 def test_single_group_baseline_equals_population(spark, sf0001):
     enc, cond = read_table(spark, sf0001, "encounters"), read_table(spark, sf0001, "conditions")
     allcause, by_cat = readmission.readmission_flags(enc, cond)
-    one = allcause.withColumn("g", F.lit(1))
-    cats = by_cat.withColumn("g", F.lit(1))
-    grouped = {r.category: r for r in readmission.readmission_baseline(one, cats, by=["g"]).collect()}
+    combined = readmission.combined_readmission_flags(enc, cond).withColumn("g", F.lit(1))
+    grouped = {r.category: r for r in readmission.readmission_baseline(combined, by=["g"]).collect()}
     overall = readmission.readmission_overall(allcause).first()
     assert grouped["ALL"].index_admissions == overall.index_admissions
     assert grouped["ALL"].readmission_rate == overall.readmission_rate
