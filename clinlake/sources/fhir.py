@@ -75,9 +75,14 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
+def _validated(feed: DataFrame) -> DataFrame:
+    """The feed with validation columns; a frame that already has them is reused."""
+    return feed if "reason" in feed.columns else validate_feed(feed)
+
+
 def fhir_feed_ingest(feed: DataFrame) -> DataFrame:
     """Accepted feed records, one row each (resends included), indexed for flattening."""
-    v = validate_feed(feed).filter(F.col("reason").isNull())
+    v = _validated(feed).filter(F.col("reason").isNull())
     is_put = F.col("method") == "PUT"
     return v.select(
         "record_id", F.col("_url_type").alias("resource_type"), F.col("_url_id").alias("resource_id"),
@@ -89,12 +94,12 @@ def fhir_feed_ingest(feed: DataFrame) -> DataFrame:
 
 def fhir_feed_quarantine(feed: DataFrame) -> DataFrame:
     """Rejected feed records with the reason, for review and replay."""
-    return (validate_feed(feed).filter(F.col("reason").isNotNull())
+    return (_validated(feed).filter(F.col("reason").isNotNull())
             .select("record_id", "resource_type", "request_url", "reason"))
 
 
 def _accepted_puts(feed: DataFrame, resource_type: str) -> DataFrame:
-    return (validate_feed(feed)
+    return (_validated(feed)
             .filter(F.col("reason").isNull() & (F.col("method") == "PUT")
                     & (F.col("_url_type") == resource_type)))
 

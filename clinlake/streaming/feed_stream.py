@@ -51,7 +51,8 @@ def ingest_batch(batch: DataFrame, epoch: int, output: str) -> None:
     marker = os.path.join(output, "_commits", str(epoch))
     if _fs_exists(spark, marker):
         return
-    batch = batch.persist()
+    # Validate once; every output reads the persisted, parsed batch.
+    batch = fhir.validate_feed(batch).persist()
     _write_epoch(fhir.fhir_feed_ingest(batch), os.path.join(output, "accepted"), epoch)
     _write_epoch(fhir.fhir_feed_quarantine(batch), os.path.join(output, "quarantine"), epoch)
     for resource_type, flatten in fhir.FLATTENERS.items():
