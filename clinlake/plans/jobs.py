@@ -184,3 +184,29 @@ def lab_forecast_job(spark: SparkSession, location: str, table: str = "lab_forec
                                table_comment="Monthly population mean of the most frequent labs")
     return sinks.write_table(population.lab_trend_forecast(series), table,
                              table_comment="Twelve-month lab forecasts: linear trend plus calendar-month effect")
+
+
+def encounter_upsert_job(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Merge the feed's accepted Encounter changes into a bucketed encounter table in
+    place, as a restartable stream; returns the visible merged encounters."""
+    from clinlake.sources.tables import table_path
+    from clinlake.streaming import encounter_merge
+    folder = folder or sinks.new_run_folder(spark, "encounter_merge")
+    table, checkpoint = encounter_merge.merge_location(spark, folder)
+    query = encounter_merge.start_encounter_merge(
+        spark, read_table(spark, location, "encounters"), table_path(location, "fhir_resources"), table, checkpoint)
+    query.awaitTermination()
+    return encounter_merge.read_merged(spark, table)
+
+
+def fhir_feed_ingest_job(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Ingest the feed into the accepted index, the quarantine and one flat table per
+    resource type, through the checkpointed stream so a restart resumes without loss
+    or repeats; returns the accepted index."""
+    from clinlake.sources.tables import table_path
+    from clinlake.streaming import feed_stream
+    folder = folder or sinks.new_run_folder(spark, "fhir_feed_ingest")
+    query = feed_stream.start_feed_stream(spark, table_path(location, "fhir_resources"),
+                                          folder + "/out", folder + "/checkpoint")
+    query.awaitTermination()
+    return feed_stream.read_output(spark, folder + "/out", "accepted")

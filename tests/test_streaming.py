@@ -44,3 +44,14 @@ def test_readmission_stream_matches_batch(spark, odd, scratch_dir):
     got = sorted(readmission_stream.read_flags(spark, out).collect())
     want = sorted(readmission.allcause_readmission_flags(read_table(spark, odd, "encounters")).collect())
     assert got == want
+
+
+def test_encounter_merge_job_equals_batch_merge_and_is_idempotent(spark, odd, scratch_dir):
+    from clinlake.plans import jobs
+    from clinlake.streaming import encounter_merge
+    got = sorted(jobs.encounter_upsert_job(spark, odd, scratch_dir).collect())
+    enc, feed = read_table(spark, odd, "encounters"), read_table(spark, odd, "fhir_resources")
+    assert got == sorted(fhir.encounter_upsert_merge(enc, feed).collect())
+    table, _ = encounter_merge.merge_location(spark, scratch_dir)
+    encounter_merge.merge_batch(feed, table)
+    assert sorted(encounter_merge.read_merged(spark, table).collect()) == got
