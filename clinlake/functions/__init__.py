@@ -7,7 +7,9 @@ from clinlake.functions.columns import (
     current_rows,
     hours_between,
     midnight_utc,
+    neighbor_across_buckets,
     null_safe_join,
+    time_bucket,
     round_half_away,
     surrogate_id,
     trimmed,
@@ -17,6 +19,6 @@ from clinlake.functions.columns import (
 )
 
 __all__ = [
-    "acute", "birth_year", "class_code", "current_rows", "hours_between", "midnight_utc", "null_safe_join",
+    "acute", "birth_year", "class_code", "current_rows", "hours_between", "midnight_utc", "neighbor_across_buckets", "null_safe_join", "time_bucket",
     "round_half_away", "surrogate_id", "trimmed", "utc_date", "DAY_US", "HOUR_US",
 ]

@@ -99,3 +99,33 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner")
         part = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = part if cond is None else cond & part
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def time_bucket(col: str | Column, width_days: int) -> Column:
+    """Index of the ``width_days``-wide UTC time bucket holding an instant."""
+    c = F.col(col) if isinstance(col, str) else col
+    return _floor_div(F.unix_micros(c), width_days * DAY_US)
+
+
+def neighbor_across_buckets(df: DataFrame, keys, bucket: str, order, value: str, out: str,
+                            direction: str = "lag") -> DataFrame:
+    """``lag`` (previous) or ``lead`` (next) of ``value`` per ``keys`` in ``order``,
+    computed per (keys, bucket) so one key's rows spread over many tasks.
+
+    ``bucket`` must be non-decreasing in ``order`` within a key. Inside a bucket the
+    window gives the neighbour; the first (or last) row of a bucket takes the last
+    (or first) value of the nearest non-empty earlier (or later) bucket, read from a
+    table of one row per (keys, bucket).
+    """
+    keys, order = list(keys), list(order)
+    within = Window.partitionBy(*keys, bucket).orderBy(*order)
+    fn = F.lag if direction == "lag" else F.lead
+    edge = F.max_by if direction == "lag" else F.min_by
+    ends = df.groupBy(*keys, bucket).agg(edge(F.col(value), F.struct(*order)).alias("_edge"))
+    across = Window.partitionBy(*keys).orderBy(bucket)
+    carry = ends.select(*keys, bucket, fn("_edge").over(across).alias("_carry"))
+    local = df.withColumn("_local", fn(value).over(within)) \
+        .withColumn("_is_edge", fn(F.lit(1)).over(within).isNull())
+    joined = local.join(carry, [*keys, bucket], "left")
+    return (joined.withColumn(out, F.when(F.col("_is_edge"), F.col("_carry")).otherwise(F.col("_local")))
+            .drop("_local", "_is_edge", "_carry"))

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.constants import VISIT_TYPE_LABELS
-from clinlake.functions import birth_year, class_code, current_rows, round_half_away, utc_date
+from clinlake.functions import (
+    birth_year, class_code, current_rows, neighbor_across_buckets, round_half_away, time_bucket, utc_date,
+)
 from clinlake.operators.omop import visit_concept
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -80,10 +82,14 @@ def inpatient_next_admissions(encounters: DataFrame, days: int = 30) -> DataFram
     stays = (current_rows(encounters)
              .filter((class_code() == "IMP") & F.col("period_start").isNotNull())
              .select("resource_id", "patient_id", "period_start", "period_end"))
-    w = Window.partitionBy("patient_id").orderBy("period_start", "resource_id")
-    nxt = F.lead(utc_date("period_start")).over(w)
-    gap = F.datediff(nxt, utc_date("period_end"))
-    return stays.withColumn("_readmit", F.coalesce(gap <= days, F.lit(False)))
+    # The next stay is found per (patient, 30-day start bucket), the last stay of a
+    # bucket taking the first stay of the nearest later bucket.
+    stays = (stays.withColumn("_start_date", utc_date("period_start"))
+             .withColumn("_sb", time_bucket("period_start", 30)))
+    with_next = neighbor_across_buckets(stays, ["patient_id"], "_sb", ["period_start", "resource_id"],
+                                        "_start_date", "_next", "lead")
+    gap = F.datediff(F.col("_next"), utc_date("period_end"))
+    return with_next.withColumn("_readmit", F.coalesce(gap <= days, F.lit(False)))
 
 
 def _readmit_summary(df: DataFrame, keys: list[str], n_name: str, pct_name: str) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from clinlake.constants import CATEGORIES, HRRP_CODES, READMISSION_DAYS, WASHOUT_DAYS
 from clinlake.functions import (
-    DAY_US, acute, current_rows, hours_between, midnight_utc, null_safe_join, round_half_away,
-    utc_date,
+    DAY_US, acute, current_rows, hours_between, midnight_utc, neighbor_across_buckets, null_safe_join,
+    round_half_away, time_bucket, utc_date,
 )
 
 VISIT_COLUMNS = ["encounter_id", "patient_id", "hospital_id", "period_start", "period_end", "los_hours"]
@@ -38,29 +38,40 @@ def acute_visits(encounters: DataFrame) -> DataFrame:
                     "period_start", "period_end"))
 
 
+WASHOUT_BUCKET_DAYS = 30
+
+
 def flag_finished_visits(acute_df: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Finished acute visits with ``readmitted_30d``: 1 when another acute visit of the
     same patient starts in [period_end, period_end + days], both ends inclusive.
 
-    Starts (kind 0) and discharges (kind 1) form one event stream per patient.
-    Ordered by time descending with discharges before starts at equal times, the
-    last start seen before a discharge is the nearest start strictly after it.
-    Starts at exactly the discharge instant are counted over the peers of that
-    instant, less the visit's own start when it lasted no time at all.
+    Starts (kind 0) and discharges (kind 1) form one event stream, windowed per
+    (patient, time bucket of ``days`` width) so a patient with a very long history
+    is spread over many tasks. A discharge in bucket k can only be followed within
+    ``days`` by starts in buckets k and k + 1, so every start is also copied into the
+    bucket before its own. Ordered by time descending with discharges before starts
+    at equal times, the last start seen before a discharge is the nearest start
+    strictly after it; starts at exactly the discharge instant are counted over the
+    peers of that instant, less the visit's own start when it lasted no time.
     """
-    payload = ["hospital_id", "period_start", "period_end"]
-    starts = acute_df.select(
-        "patient_id", F.col("period_start").alias("_t"), F.lit(0).alias("_kind"), "encounter_id",
-        *[F.lit(None).cast(acute_df.schema[c].dataType).alias(c) for c in payload])
-    ends = acute_df.filter(F.col("period_end").isNotNull()).select(
-        "patient_id", F.col("period_end").alias("_t"), F.lit(1).alias("_kind"), "encounter_id",
-        *payload)
-    events = starts.unionByName(ends)
-
-    later = (Window.partitionBy("patient_id")
+    width = max(int(days), 1)
+    nul = {c: F.lit(None).cast(acute_df.schema[c].dataType) for c in ("hospital_id", "period_start", "period_end")}
+
+    def event(t, kind, bucket, payload: bool):
+        cols = {c: (F.col(c) if payload else nul[c]) for c in ("hospital_id", "period_start", "period_end")}
+        return F.struct(t.alias("_t"), F.lit(kind).alias("_kind"), bucket.alias("_b"),
+                        *[v.alias(k) for k, v in cols.items()])
+
+    sb, eb = time_bucket("period_start", width), time_bucket("period_end", width)
+    kinds = F.array(event(F.col("period_start"), 0, sb, False), event(F.col("period_start"), 0, sb - 1, False),
+                    F.when(F.col("period_end").isNotNull(), event(F.col("period_end"), 1, eb, True)))
+    events = (acute_df.select("patient_id", "encounter_id", F.explode(kinds).alias("_e"))
+              .filter(F.col("_e").isNotNull()).select("patient_id", "encounter_id", "_e.*"))
+
+    later = (Window.partitionBy("patient_id", "_b")
              .orderBy(F.col("_t").desc(), F.col("_kind").desc(), F.col("encounter_id"))
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same_instant = (Window.partitionBy("patient_id").orderBy("_t")
+    same_instant = (Window.partitionBy("patient_id", "_b").orderBy("_t")
                     .rangeBetween(Window.currentRow, Window.currentRow))
     next_start = F.last(F.when(F.col("_kind") == 0, F.col("_t")), ignorenulls=True).over(later)
     starts_at_end = F.count(F.when(F.col("_kind") == 0, 1)).over(same_instant)
@@ -81,12 +92,18 @@ def flag_finished_visits(acute_df: DataFrame, days: int = READMISSION_DAYS) -> D
 
 def _after_washout(visits: DataFrame, keys: Sequence[str], washout_days: int) -> DataFrame:
     """Keep visits whose previous visit in ``keys`` (by start, then id) is absent or
-    ended more than ``washout_days`` whole days before this start."""
-    w = Window.partitionBy(*keys).orderBy("period_start", "encounter_id")
+    ended more than ``washout_days`` whole days before this start.
+
+    The previous visit is found per (keys, start bucket), with the first visit of a
+    bucket taking the last visit of the nearest earlier bucket, so the window never
+    needs one key's whole history in one task.
+    """
+    bucketed = visits.withColumn("_sb", time_bucket("period_start", WASHOUT_BUCKET_DAYS))
+    with_prev = neighbor_across_buckets(bucketed, keys, "_sb", ["period_start", "encounter_id"],
+                                        "period_end", "_prev_end", "lag")
     gap = F.unix_micros("period_start") - F.unix_micros(F.col("_prev_end"))
-    return (visits.withColumn("_prev_end", F.lag("period_end").over(w))
-            .filter(F.col("_prev_end").isNull() | (gap >= F.lit((washout_days + 1) * DAY_US)))
-            .drop("_prev_end"))
+    return (with_prev.filter(F.col("_prev_end").isNull() | (gap >= F.lit((washout_days + 1) * DAY_US)))
+            .drop("_prev_end", "_sb"))
 
 
 def allcause_readmission_flags(encounters: DataFrame, washout_days: int = WASHOUT_DAYS,
