@@ -118,6 +118,9 @@ def neighbor_across_buckets(df: DataFrame, keys, bucket: str, order, value: str,
     table of one row per (keys, bucket).
     """
     keys, order = list(keys), list(order)
+    # One explicit exchange feeds both the edge table and the window, so Spark can
+    # reuse it instead of recomputing the input for each branch.
+    df = df.repartition(*keys, bucket)
     within = Window.partitionBy(*keys, bucket).orderBy(*order)
     fn = F.lag if direction == "lag" else F.lead
     edge = F.max_by if direction == "lag" else F.min_by
