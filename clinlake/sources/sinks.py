@@ -27,14 +27,31 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(output_root(spark), job, uuid.uuid4().hex)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The SparkContext checkpoint folder: kept if set, else ``spark.checkpoint.dir``,
+    else a folder under the shared output root."""
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(output_root(spark), "checkpoints")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def write_table(df: DataFrame, table: str, descriptions: dict[str, str] | None = None,
-                table_comment: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+                table_comment: str | None = None, partition_by: list[str] | None = None,
+                path: str | None = None) -> DataFrame:
     """Replace catalog table ``table`` with ``df``; column descriptions become column
-    comments and ``table_comment`` the table comment. Returns the written table."""
+    comments and ``table_comment`` the table comment. Returns the written table.
+
+    Each run writes to a new folder (``path``, or one under the shared output root)
+    and points the catalog entry at it, so a replacement never clears a location.
+    """
     descriptions = descriptions or {}
     cols = [F.col(c).alias(c, metadata={"comment": descriptions[c]}) if c in descriptions else F.col(c)
             for c in df.columns]
-    writer = df.select(*cols).write.mode("overwrite").format("parquet")
+    location = path or new_run_folder(df.sparkSession, os.path.join("tables", table))
+    writer = df.select(*cols).write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions import current_rows
 from clinlake.sources import fhir
+from clinlake.sources import sinks
 from clinlake.sources.tables import SCHEMAS
 from clinlake.streaming import parquet_stream
 
@@ -91,6 +92,7 @@ def start_encounter_merge(spark: SparkSession, encounters: DataFrame, feed_path:
         (initial_state(encounters).withColumn("_bucket", _bucket())
          .write.mode("errorifexists").partitionBy("_bucket").parquet(table))
     stream = parquet_stream(spark, feed_path, SCHEMAS["fhir_resources"])
+    sinks.ensure_checkpoint_dir(spark)
     writer = (stream.writeStream.foreachBatch(lambda df, epoch: merge_batch(df, table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

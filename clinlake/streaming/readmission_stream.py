@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinlake.operators import readmission
+from clinlake.sources import sinks
 from clinlake.sources.tables import SCHEMAS
 from clinlake.streaming import parquet_stream
 
@@ -74,6 +75,7 @@ def start_readmission_stream(spark: SparkSession, encounters_path: str, output:
                              available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start maintaining all-cause readmission flags from a stream of encounter rows."""
     stream = parquet_stream(spark, encounters_path, SCHEMAS["encounters"], max_files_per_trigger)
+    sinks.ensure_checkpoint_dir(spark)
     writer = (stream.writeStream.foreachBatch(lambda df, epoch: update_batch(df, epoch, output))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
