@@ -210,3 +210,17 @@ def fhir_feed_ingest_job(spark: SparkSession, location: str, folder: str | None
                                           folder + "/out", folder + "/checkpoint")
     query.awaitTermination()
     return feed_stream.read_output(spark, folder + "/out", "accepted")
+
+
+def clinical_data_quality_job(spark: SparkSession, location: str,
+                              table: str = "clinical_data_quality") -> DataFrame:
+    """Profile the flat tables and write the quality report table."""
+    from clinlake.operators import quality
+    from clinlake.sources.tables import FLAT_TABLES
+    report = quality.clinical_data_quality({n: read_table(spark, location, n) for n in FLAT_TABLES})
+    return sinks.write_table(report, table, {
+        "exact_copies": "Rows minus distinct rows",
+        "superseded_rows": "Rows below their resource's largest version",
+        "missing_code": "Current rows without a code (NULL for patients)",
+        "orphan_rows": "Current rows whose patient is unknown (NULL for patients)"},
+        "Quality profile of the flat clinical tables")

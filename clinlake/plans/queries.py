@@ -434,3 +434,15 @@ def allcause_readmissions_stream(spark, location):
                                                         run + "/out", run + "/checkpoint")
     query.awaitTermination()
     return readmission_stream.read_flags(spark, run + "/out")
+
+
+def clinical_data_quality_job(spark, location):
+    return jobs.clinical_data_quality_job(spark, location)
+
+
+def fhir_feed_ingest_job(spark, location):
+    return jobs.fhir_feed_ingest_job(spark, location)
+
+
+def encounter_upsert_job(spark, location):
+    return jobs.encounter_upsert_job(spark, location)
