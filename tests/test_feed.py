@@ -65,3 +65,46 @@ def test_flatten_encounter_matches_python(spark, odd):
         ref = (obj.get("subject") or {}).get("reference") or ""
         assert row.patient_id == (ref[8:] if ref.startswith("Patient/") else None)
     assert not got
+
+
+def test_encounter_merge_matches_python(spark, odd):
+    enc_rows = pq.read_table(f"{odd}/encounters.parquet").to_pylist()
+    feed_rows = _records(odd)
+    candidates, deletes = {}, {}
+    for r in enc_rows:
+        cur = candidates.get(r["resource_id"])
+        if cur is None or r["version_id"] > cur[0][0]:
+            candidates[r["resource_id"]] = [(r["version_id"], r["ingested_at"], -1, (
+                r["resource_id"], r["version_id"], r["patient_id"], r["hospital_id"], r["class_code"],
+                r["status"], r["period_start"], r["period_end"]))]
+    for rec in feed_rows:
+        ok, obj, utype, uid = classify(rec)
+        if not ok or utype != "Encounter":
+            continue
+        t = rec["received_at"].replace(tzinfo=None) if rec["received_at"].tzinfo else rec["received_at"]
+        if rec["method"] == "DELETE":
+            deletes[uid] = max(deletes.get(uid, t), t)
+            continue
+        ref = (obj.get("subject") or {}).get("reference") or ""
+        sp = (obj.get("serviceProvider") or {}).get("reference") or ""
+        hid = int(sp[13:]) if sp.startswith("Organization/") and sp[13:].isdigit() else None
+        period = obj.get("period") or {}
+        row = (uid, int(obj["meta"]["versionId"]), ref[8:] if ref.startswith("Patient/") else None, hid,
+               (obj.get("class") or {}).get("code"), obj.get("status"), utc(period.get("start")), utc(period.get("end")))
+        candidates.setdefault(uid, []).append((row[1], t, rec["record_id"], row))
+    want = []
+    for rid, cands in candidates.items():
+        def key(c):
+            t = c[1].replace(tzinfo=None) if getattr(c[1], "tzinfo", None) else c[1]
+            return (c[0], t, c[2])
+        best = max(cands, key=key)
+        best_t = key(best)[1]
+        if rid in deletes and deletes[rid] > best_t:
+            continue
+        want.append(best[3])
+    enc, feed = read_table(spark, odd, "encounters"), read_table(spark, odd, "fhir_resources")
+    got = [tuple(r) for r in fhir.encounter_upsert_merge(enc, feed).collect()]
+
+    def norm(row):
+        return tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) and v.tzinfo else v for v in row)
+    assert sorted(map(norm, got), key=str) == sorted(map(norm, want), key=str)
