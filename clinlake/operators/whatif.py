@@ -206,32 +206,44 @@ def target_err(scored: DataFrame, threshold: float = 0.7, efficacy: float = 0.3,
 
 
 def patients_to_breakeven(scored: DataFrame, efficacy: float = 0.3,
-                          national: Mapping[str, float] | None = None) -> DataFrame:
+                          national: Mapping[str, float] | None = None, bins: int = 1024) -> DataFrame:
     """Fewest highest-risk index admissions whose expected prevented readmissions
     cover the excess (readmitted - n x national rate), per hospital and category;
-    NULL when all of them together fall short."""
+    NULL when all of them together fall short.
+
+    Stays are ordered by risk (descending) then id. A large hospital's stays are not
+    ranked in one task: they are split into risk buckets (the bucket index never
+    decreases along that order), each bucket's count and expected total come from a
+    small per-bucket table, and only the running sum inside a bucket is windowed.
+    """
     nat = _lit_map(national or K.NATIONAL_RATES)
-    w = (Window.partitionBy("hospital_id", "hrrp_category")
-         .orderBy(F.desc("risk"), F.asc("encounter_id"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = scored.select(
-        "hospital_id", "hrrp_category", "readmitted_30d",
-        F.sum(F.col("risk") * efficacy).over(w).alias("_cum"),
-        F.row_number().over(Window.partitionBy("hospital_id", "hrrp_category")
-                            .orderBy(F.desc("risk"), F.asc("encounter_id"))).alias("_pos"))
-    totals = running.groupBy("hospital_id", "hrrp_category").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("readmitted_30d").alias("_k"))
-    totals = totals.withColumn(
-        "excess_needed",
-        F.greatest(F.lit(0.0), F.col("_k") - F.col("_n") * F.element_at(nat, F.col("hrrp_category"))))
-    reach = running.join(totals.select("hospital_id", "hrrp_category", "excess_needed"),
-                         ["hospital_id", "hrrp_category"])
-    first = (reach.filter(F.col("_cum") >= F.col("excess_needed"))
-             .groupBy("hospital_id", "hrrp_category").agg(F.min("_pos").alias("_m")))
-    out = totals.join(first, ["hospital_id", "hrrp_category"], "left")
-    return out.select(
-        "hospital_id", "hrrp_category", "excess_needed",
-        F.when(F.col("excess_needed") == 0, F.lit(0)).otherwise(F.col("_m")).cast("long").alias("stays_needed"))
+    keys = ["hospital_id", "hrrp_category"]
+    bucket = F.least(F.lit(bins), F.floor((F.lit(1.0) - F.col("risk")) * bins)).cast("int")
+    rows = scored.select(*keys, "encounter_id", "risk", "readmitted_30d", bucket.alias("_rb"))
+    per_bucket = rows.groupBy(*keys, "_rb").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("risk") * efficacy).alias("_s"),
+        F.sum("readmitted_30d").alias("_k"))
+    earlier = Window.partitionBy(*keys).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    buckets = per_bucket.select(
+        *keys, "_rb",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_s").over(earlier), F.lit(0.0)).alias("_s_before"),
+        F.greatest(F.lit(0.0), F.sum("_k").over(whole) - F.sum("_n").over(whole)
+                   * F.element_at(nat, F.col("hrrp_category"))).alias("excess_needed"))
+    within = Window.partitionBy(*keys, "_rb").orderBy(F.desc("risk"), F.asc("encounter_id"))
+    running = rows.select(
+        *keys, "_rb", F.sum(F.col("risk") * efficacy).over(within.rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow)).alias("_cum"),
+        F.row_number().over(within).alias("_pos"))
+    reached = (running.join(buckets, [*keys, "_rb"])
+               .filter(F.col("_s_before") + F.col("_cum") >= F.col("excess_needed"))
+               .groupBy(*keys).agg(F.min(F.col("_n_before") + F.col("_pos")).alias("_m")))
+    groups = buckets.select(*keys, "excess_needed").distinct()
+    return (groups.join(reached, keys, "left")
+            .select(*keys, "excess_needed",
+                    F.when(F.col("excess_needed") == 0, F.lit(0)).otherwise(F.col("_m")).cast("long")
+                    .alias("stays_needed")))
 
 
 def care_worklist(scored: DataFrame, k: int = 100, national: Mapping[str, float] | None = None,

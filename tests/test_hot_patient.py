@@ -71,3 +71,28 @@ def test_windows_are_split_by_time(spark):
     plan = readmission.allcause_readmission_flags(enc)._jdf.queryExecution().executedPlan().toString()
     windows = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Window ")]
     assert windows and all("_b" in w or "_sb" in w or "resource_id" in w for w in windows)
+
+
+def test_stays_to_breakeven_with_a_hot_group(spark):
+    from clinlake.operators import whatif
+    # Made-up scored index admissions: one large hospital group with many tied risks.
+    rng = random.Random(5)
+    rows = []
+    for h, n in ((1, 3000), (2, 40), (3, 5)):
+        for i in range(n):
+            risk = rng.choice([0.2, 0.5, 0.71, 0.9, rng.random()])
+            rows.append((h, "HF", f"e{h}-{i:05d}", risk, int(rng.random() < 0.4)))
+    df = spark.createDataFrame(rows, "hospital_id long, hrrp_category string, encounter_id string, "
+                                     "risk double, readmitted_30d int")
+    got = {r.hospital_id: (r.excess_needed, r.stays_needed) for r in whatif.patients_to_breakeven(df).collect()}
+    for h in (1, 2, 3):
+        mine = sorted((r for r in rows if r[0] == h), key=lambda r: (-r[3], r[2]))
+        need = max(0.0, sum(r[4] for r in mine) - len(mine) * 0.215)
+        cum, stays = 0.0, None
+        for pos, r in enumerate(mine, 1):
+            cum += r[3] * 0.3
+            if cum >= need:
+                stays = pos
+                break
+        want = 0 if need == 0 else stays
+        assert got[h][0] == need and got[h][1] == want, (h, got[h], need, want)
