@@ -446,3 +446,8 @@ def fhir_feed_ingest_job(spark, location):
 
 def encounter_upsert_job(spark, location):
     return jobs.encounter_upsert_job(spark, location)
+
+
+def hospital_quarter_penalty(spark, location):
+    enc, cond, hosp = _t(spark, location, "encounters", "conditions", "hospitals")
+    return penalty.hospital_quarter_penalty(readmission.combined_readmission_flags(enc, cond), hosp)
