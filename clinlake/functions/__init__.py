@@ -12,7 +12,6 @@ from clinlake.functions.columns import (
     time_bucket,
     round_half_away,
     surrogate_id,
-    trimmed,
     utc_date,
     DAY_US,
     HOUR_US,
@@ -20,5 +19,5 @@ from clinlake.functions.columns import (
 
 __all__ = [
     "acute", "birth_year", "class_code", "current_rows", "hours_between", "midnight_utc", "neighbor_across_buckets", "null_safe_join", "time_bucket",
-    "round_half_away", "surrogate_id", "trimmed", "utc_date", "DAY_US", "HOUR_US",
+    "round_half_away", "surrogate_id", "utc_date", "DAY_US", "HOUR_US",
 ]

@@ -26,10 +26,6 @@ def current_rows(df: DataFrame, key: str = "resource_id", version: str = "versio
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def trimmed(col: str | Column) -> Column:
-    return F.trim(F.col(col) if isinstance(col, str) else col)
-
-
 def class_code(col: str = "class_code") -> Column:
     """Visit class, trimmed and upper-cased."""
     return F.upper(F.trim(F.col(col)))

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake import constants as K
 from clinlake.functions import null_safe_join
 from clinlake.operators import omop, penalty, readmission
 from clinlake.sources import sinks
@@ -112,10 +111,6 @@ def hrrp_savings_job(spark: SparkSession, location: str, table: str = "hrrp_savi
     return written
 
 
-def default_grid_size() -> int:
-    return K.GRID_MULTIPLIER_COUNT * K.GRID_REVENUE_COUNT
-
-
 def readmission_risk_job(spark: SparkSession, location: str, table: str = "readmission_risk_scores",
                          model_path: str | None = None, holdout_fraction: float = 0.2) -> DataFrame:
     """Build discharge features, fit the readmission model on a patient-level split,

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from clinlake.constants import FHIR_RESOURCE_TYPES
 from clinlake.functions import utc_date
 
-INGEST_COLUMNS = ["record_id", "resource_type", "resource_id", "method", "version_id",
-                  "last_updated", "received_at"]
-QUARANTINE_COLUMNS = ["record_id", "resource_type", "request_url", "reason"]
 
 
 def _get(path: str, dtype: str = "string") -> Column:
