@@ -5,6 +5,7 @@ from clinlake.functions.columns import (
     birth_year,
     class_code,
     current_rows,
+    global_rank,
     hours_between,
     midnight_utc,
     neighbor_across_buckets,
@@ -18,6 +19,6 @@ from clinlake.functions.columns import (
 )
 
 __all__ = [
-    "acute", "birth_year", "class_code", "current_rows", "hours_between", "midnight_utc", "neighbor_across_buckets", "null_safe_join", "time_bucket",
+    "acute", "birth_year", "class_code", "current_rows", "global_rank", "hours_between", "midnight_utc", "neighbor_across_buckets", "null_safe_join", "time_bucket",
     "round_half_away", "surrogate_id", "utc_date", "DAY_US", "HOUR_US",
 ]

@@ -128,3 +128,26 @@ def neighbor_across_buckets(df: DataFrame, keys, bucket: str, order, value: str,
     joined = local.join(carry, [*keys, bucket], "left")
     return (joined.withColumn(out, F.when(F.col("_is_edge"), F.col("_carry")).otherwise(F.col("_local")))
             .drop("_local", "_is_edge", "_carry"))
+
+
+def global_rank(df: DataFrame, order, out: str = "_rank") -> DataFrame:
+    """Consecutive 1-based rank of every row in ``order`` (a unique ordering) without
+    moving all rows to one task.
+
+    The rows are range-partitioned and sorted by ``order``; each row's rank is the
+    number of rows in earlier partitions (from a table of one count per partition)
+    plus its position within its own partition. The input is read twice, so it must
+    be deterministic (a table scan with filters and projections is).
+    """
+    order = list(order)
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order) \
+        .withColumn("_part", F.spark_partition_id())
+    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition, so this unpartitioned window is bounded by the task count.
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*order)
+    ranked = sorted_rows.withColumn("_pos", F.row_number().over(within))
+    return (ranked.join(F.broadcast(offsets), "_part")
+            .withColumn(out, (F.col("_offset") + F.col("_pos")).cast("long"))
+            .drop("_part", "_pos", "_offset"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake import constants as K
+from clinlake.functions import global_rank
 
 
 def _lit_map(d: Mapping[str, float]) -> Column:
@@ -142,12 +143,19 @@ def peer_groups(hospitals: DataFrame, groups: int = 5) -> DataFrame:
     """Split hospitals with a known dual-eligible share into equal groups by
     ascending (share, hospital_id); sizes differ by at most one, larger first.
 
-    The window runs over the hospital dimension (one row per facility, a few
-    thousand at most), not over clinical facts.
+    Ranks come from a distributed global sort, and the group follows from the rank
+    and the hospital count (a scalar subquery), so no window holds every hospital.
     """
     known = hospitals.filter(F.col("dual_eligible_pct").isNotNull()).select("hospital_id", "dual_eligible_pct")
-    w = Window.orderBy("dual_eligible_pct", "hospital_id")
-    return known.select("hospital_id", F.ntile(groups).over(w).cast("int").alias("peer_group"))
+    total = known.agg(F.count(F.lit(1))).scalar()
+    ranked = global_rank(known, ["dual_eligible_pct", "hospital_id"])
+    base = F.floor(total / groups)
+    extra = total - base * groups
+    big = extra * (base + 1)
+    r = F.col("_rank")
+    group = (F.when(r <= big, F.floor((r - 1) / (base + 1)) + 1)
+             .otherwise(extra + F.floor((r - big - 1) / base) + 1))
+    return ranked.select("hospital_id", group.cast("int").alias("peer_group"))
 
 
 def peer_group_err(err: DataFrame, hospitals: DataFrame, groups: int = 5) -> DataFrame:

@@ -23,6 +23,7 @@ from clinlake.sources import fhir
 from clinlake.sources.tables import SCHEMAS
 from clinlake.streaming import parquet_stream
 
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -59,3 +59,15 @@ def test_scan_prunes_columns(spark, sf001):
     df = Q.monthly_visit_volume(spark, sf001)
     scans = [line for line in _physical(df).splitlines() if "FileScan parquet" in line]
     assert scans and all("address" not in s and "discharge_disposition" not in s for s in scans)
+
+
+def test_global_rank_equals_row_number(spark, sf001):
+    from pyspark.sql import Window
+
+    from clinlake.functions import global_rank
+    obs = read_table(spark, sf001, "observations").select("resource_id", "version_id", "value")
+    got = {(r.resource_id, r.version_id, r.value): r._rank
+           for r in global_rank(obs, ["value", "resource_id", "version_id"]).collect()}
+    want = {(r.resource_id, r.version_id, r.value): r.rn for r in obs.withColumn(
+        "rn", F.row_number().over(Window.orderBy("value", "resource_id", "version_id"))).collect()}
+    assert got == want
