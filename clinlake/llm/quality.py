@@ -75,7 +75,7 @@ def featurise(metadata: list[str], carried: list[str]):
 
 def _features(docs: DataFrame, metadata: list[str], carried: list[str]) -> DataFrame:
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(carried).schema)
-    return docs.select("text", *metadata, *carried).mapInArrow(
+    return docs.select(*dict.fromkeys(["text", *metadata, *carried])).mapInArrow(
         featurise(metadata, carried), schema + "features array<double>").withColumn("features", array_to_vector("features"))
 
 
@@ -96,14 +96,17 @@ def fit_quality(labelled: DataFrame, metadata: list[str] | None = None, max_rows
     return model
 
 
-def score_quality(docs: DataFrame, model, metadata: list[str] | None = None) -> DataFrame:
-    """The probability of label 1 for each text: columns doc_id and ``score`` (0 to 1).
+def score_quality(docs: DataFrame, model, metadata: list[str] | None = None,
+                  carried: tuple[str, ...] | list[str] = ("doc_id",)) -> DataFrame:
+    """The probability of label 1 for each text: the ``carried`` columns and ``score`` (0
+    to 1), which replaces a column of that name.
 
     Null and empty texts are scored as texts without words. Without a model, 0.5."""
+    carried = [c for c in carried if c != "score"]
     if model is None:
-        return docs.select("doc_id", F.lit(0.5).alias("score"))
-    scored = model.transform(_features(docs, metadata or [], ["doc_id"]))
-    return scored.select("doc_id", F.get(vector_to_array("probability"), F.lit(1)).alias("score"))
+        return docs.select(*carried, F.lit(0.5).alias("score"))
+    scored = model.transform(_features(docs, metadata or [], carried))
+    return scored.select(*carried, F.get(vector_to_array("probability"), F.lit(1)).alias("score"))
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -1,0 +1,14 @@
+"""Intermediate results, kept in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from clinlake.sources.sinks import ensure_checkpoint_dir
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it by ``checkpoint``, so a lost executor costs no more
+    than the tasks it was running."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -63,11 +63,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False)
     return hashes, np.searchsorted(start, offsets), start, end
 
 
+def span_hashes(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash the words from each ``start`` to before its ``end``, in order."""
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _powers(BASE, len(words))[:-1], out=total[1:])
+    return mix((total[end] - total[start]) * _powers(INVERSE, len(words))[start] + (end - start).astype(np.uint64))
+
+
 def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hash each run of ``n`` consecutive words, in order (at every position that has n)."""
-    if len(words) < n:
-        return np.zeros(0, np.uint64)
-    powers, back = _powers(BASE, len(words)), _powers(INVERSE, len(words))
-    total = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * powers[:-1], out=total[1:])
-    return mix((total[n:] - total[:-n]) * back[:len(words) - n + 1])
+    start = np.arange(max(0, len(words) - n + 1))
+    return span_hashes(words, start, start + n)
