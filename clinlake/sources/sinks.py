@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs: ``spark.checkpoint.dir`` when set, else the
-    session's warehouse folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    """Shared folder for job outputs: the one that ``spark.checkpoint.dir`` names.
+
+    Where it is unset, a session that runs in one process uses its warehouse folder; on
+    a cluster that folder may be the disk of one machine, so this raises an error."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/") + "/clinlake"
 
 
@@ -29,7 +36,7 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The SparkContext checkpoint folder: kept if set, else ``spark.checkpoint.dir``,
-    else a folder under the shared output root."""
+    else a folder under the output root."""
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
