@@ -2,22 +2,25 @@
 
 A text is split into words by the tokenizer's pattern. Each word starts as single bytes
 and a fold merges, again and again, the neighbouring pieces whose joined bytes have the
-lowest rank in a literal rank map. Merging depends on the word alone, so frequent words
-are merged once and looked up; the others are merged where they stand. No text is
-shuffled. Bytes are written as pairs of hex digits.
+lowest rank in a literal rank map. Merging depends on the word alone, so the distinct
+words of the corpus that are in common use are merged once; texts then look them up.
+Rare words are merged by the same rule where they stand. No text is shuffled. Bytes are
+written as pairs of hex digits.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.llm.lookup import literal_table
-from clinlake.llm.storage import saved
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern of the rank files. White space means Unicode white space.
@@ -43,23 +46,23 @@ def merge_word(word: Column, rank: Callable[[Column], Column]) -> Column:
     joined = lambda parts, i: F.when((i >= 1) & (i < F.size(parts)), F.coalesce(rank(F.concat(
         F.get(parts, i - 1), F.get(parts, i))).cast("int"), F.lit(NO_RANK))).otherwise(NO_RANK)
     single = F.regexp_extract_all(F.hex(F.encode(word, "UTF-8")), F.lit(".."), F.lit(0))
+    state = lambda parts, ranks: F.struct(parts.alias("parts"), ranks.alias("ranks"))
 
-    def start(parts: Column) -> Column:
-        ranks = F.transform(parts, lambda _, i: joined(parts, i + 1))
-        return F.struct(parts.alias("parts"), ranks.alias("ranks"), F.array_min(ranks).alias("least"))
-
-    def merge(s: Column) -> Column:
-        i = F.array_position(s["ranks"], s["least"]).cast("int")
+    def merge(s: Column, i: Column) -> Column:
         parts = F.concat(F.slice(s["parts"], F.lit(1), i - 1), F.array(F.concat(
             F.get(s["parts"], i - 1), F.get(s["parts"], i))), F.slice(s["parts"], i + 2, F.size(s["parts"])))
-        return _let(parts, lambda p: _let(F.concat(
-            F.slice(s["ranks"], F.lit(1), F.greatest(i - 2, F.lit(0))),
-            F.when(i > 1, F.array(joined(p, i - 1))).otherwise(F.array().cast("array<int>")), F.array(joined(p, i)),
-            F.slice(s["ranks"], i + 2, F.size(s["ranks"]))),
-            lambda r: F.struct(p.alias("parts"), r.alias("ranks"), F.array_min(r).alias("least"))))
+        beside = lambda p: F.transform(F.sequence(F.greatest(i - 1, F.lit(1)), i), lambda k: joined(p, k))
+        return _let(parts, lambda p: state(p, F.concat(
+            F.slice(s["ranks"], F.lit(1), F.greatest(i - 2, F.lit(0))), beside(p),
+            F.slice(s["ranks"], i + 2, F.size(s["ranks"])))))
+
+    def step(s: Column) -> Column:
+        least = F.array_min(s["ranks"])
+        return F.when(least == NO_RANK, s).otherwise(
+            _let(F.array_position(s["ranks"], least).cast("int"), lambda i: merge(s, i)))
 
     return _let(single, lambda parts: F.aggregate(
-        parts, start(parts), lambda s, _: F.when(s["least"] == NO_RANK, s).otherwise(merge(s)), lambda s: s["parts"]))
+        parts, state(parts, F.transform(parts, lambda _, i: joined(parts, i + 1))), lambda s, _: step(s), lambda s: s["parts"]))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -71,33 +74,59 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
-def frequent_words(docs: DataFrame, max_words: int) -> DataFrame:
-    """The most frequent words of ``docs`` as column ``word``, ``max_words`` at most: all
-    words over the lowest count, to an eighth of a power of two, that keeps the bound."""
-    counts = docs.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count()
-    counts = saved(counts.where((F.col("count") > 1) & ~F.rlike("word", F.lit(r"[\x1C-\x1F]")))
-                   .withColumn("level", F.floor(F.log2("count") * 8)))
-    total, least = 0, None
-    for r in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
-        total += r["count"]
-        if total > max_words:
-            break
-        least = r["level"]
-    return counts.where(F.col("level") >= (least if least is not None else float("inf"))).select("word")
-
-
-def encode(docs: DataFrame, ranks: dict[str, int], max_words: int = 100_000) -> DataFrame:
+def common_words(docs: DataFrame, ranks: dict[str, int], max_docs: int) -> pa.Table:
+    """Words used more than once in some ``max_docs`` random documents, with their ids."""
+    rank = literal_table(((piece, str(r)) for piece, r in ranks.items()), spread=1)
+    sample = docs.sample(min(1.0, max_docs / max(1, docs.count())), 5)
+    words = sample.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count().where("count > 1")
+    return words.select("word", F.transform(merge_word(F.col("word"), rank), lambda p: rank(p).cast("int")).alias("ids")).toArrow()
+
+
+def merge_bytes(word: str, ranks: dict[str, int]) -> list[int]:
+    """The ids of one word, merged like ``merge_word``."""
+    parts = [f"{b:02X}" for b in word.encode()]
+    joined = [ranks.get(a + b, NO_RANK) for a, b in zip(parts, parts[1:])]
+    while joined and (least := min(joined)) < NO_RANK:
+        i = joined.index(least)
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        del joined[i]
+        for k in (i - 1, i):
+            if 0 <= k < len(joined):
+                joined[k] = ranks.get(parts[k] + parts[k + 1], NO_RANK)
+    return [ranks[p] for p in parts]
+
+
+def look_up_words(common: pa.Table, ranks: dict[str, int], rows: int = 500):
+    """Replace the ``words`` of each row by their ``ids``, some ``rows`` rows at a time."""
+    known, known_ids = (common[c].combine_chunks() for c in ("word", "ids"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(a, rows) for a in range(0, len(batch), rows)):
+                words = part["words"].flatten()
+                at = pc.index_in(words, value_set=known)
+                rare = words.filter(pc.is_null(at))
+                new = rare.unique()
+                ids = pa.concat_arrays([known_ids, pa.array([merge_bytes(w, ranks) for w in new.to_pylist()], known_ids.type)])
+                at = pc.replace_with_mask(at, pc.is_null(at), pc.add(pc.index_in(rare, value_set=new), pa.scalar(len(known), pa.int32())))
+                found = ids.take(at)
+                ends = np.concatenate([[0], np.cumsum(pc.list_value_length(found).to_numpy())])
+                ends = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(part["words"]).to_numpy())])]
+                out = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.flatten())
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], out], [*part.schema.names[:-1], "ids"])
+    return run
+
+
+def encode(docs: DataFrame, ranks: dict[str, int], max_docs: int = 10_000) -> DataFrame:
     """Add ``ids`` to ``docs``: the token ids of ``text``, without special tokens.
 
-    Null and empty texts have no ids. ``max_words`` bounds the table of merged words
-    that travels with the tasks; it changes the speed only."""
-    rank = literal_table((piece, str(r)) for piece, r in ranks.items())
-    ids = lambda word: F.array_join(F.transform(merge_word(word, rank), rank), ",")
-    words = frequent_words(docs, max_words)
-    known = literal_table((r["word"], r["ids"]) for r in words.select("word", ids(F.col("word")).alias("ids")).toLocalIterator())
-    texts = F.transform(split_words(F.col("text")), lambda w: F.coalesce(known(w), ids(w)))
-    return docs.withColumn("_ids", F.array_join(texts, ",")).withColumn("ids", F.when(
-        F.col("_ids") != "", F.split("_ids", ",").cast("array<int>")).otherwise(F.array().cast("array<int>"))).drop("_ids")
+    Null and empty texts have no ids; a column ``ids`` or ``words`` is replaced. The words
+    of some ``max_docs`` documents are merged ahead; their number changes the speed only."""
+    common = common_words(docs, ranks, max_docs)
+    docs = docs.drop("ids", "words")
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema)
+    return docs.withColumn("words", split_words(F.col("text"))).mapInArrow(
+        look_up_words(common, ranks), schema + "ids array<int>")
 
 
 def decode(ids: Column, ranks: dict[str, int]) -> Column:

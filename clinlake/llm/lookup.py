@@ -17,17 +17,18 @@ def text_between(text: Column, before: Column, after: str) -> Column:
     return F.substring_index(rest, after, 1)
 
 
-def literal_table(entries: Iterable[tuple[str, str]]) -> Callable[[Column], Column]:
+def literal_table(entries: Iterable[tuple[str, str]], spread: int = 4) -> Callable[[Column], Column]:
     """Turn unique (key, value) texts into a function from a key column to its value.
 
     The table is one string literal that the optimizer splits once into buckets by
     the key's CRC-32, so a look-up costs the same at any table size and also works
     inside higher-order functions, where a join can't. An unknown key gives null.
-    The table travels with every task: callers keep it within a stated bound. Keys
+    The table travels with every task: callers keep it within a stated bound. It has
+    ``spread`` buckets for each entry; more save time, fewer save memory. Keys
     and values must not hold the control characters U+001C, U+001E and U+001F.
     """
     entries = list(entries)
-    size = 1 << max(6, (4 * len(entries)).bit_length())
+    size = 1 << max(6, (spread * len(entries)).bit_length())
     buckets = [""] * size
     for key, value in entries:
         at = zlib.crc32(key.encode()) & (size - 1)
