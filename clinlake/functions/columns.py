@@ -130,24 +130,24 @@ def neighbor_across_buckets(df: DataFrame, keys, bucket: str, order, value: str,
             .drop("_local", "_is_edge", "_carry"))
 
 
-def global_rank(df: DataFrame, order, out: str = "_rank") -> DataFrame:
-    """Consecutive 1-based rank of every row in ``order`` (a unique ordering) without
-    moving all rows to one task.
-
-    The rows are range-partitioned and sorted by ``order``; each row's rank is the
-    number of rows in earlier partitions (from a table of one count per partition)
-    plus its position within its own partition. The input is read twice, so it must
-    be deterministic (a table scan with filters and projections is).
+def global_rank(df: DataFrame, order, out: str = "_rank", buckets: int = 64) -> DataFrame:
+    """Consecutive 1-based rank of every row in ``order`` (a unique ordering that starts
+    with a numeric column) without moving all rows to one task.
+
+    Fixed value boundaries of the first column, near its quantiles, deal the rows into
+    buckets. A row's rank is the number of rows in lower buckets plus its position in its
+    own. The boundaries are literals, so counting and ranking always agree on the buckets.
     """
     order = list(order)
-    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order) \
-        .withColumn("_part", F.spark_partition_id())
-    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition, so this unpartitioned window is bounded by the task count.
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_part").orderBy(*order)
-    ranked = sorted_rows.withColumn("_pos", F.row_number().over(within))
-    return (ranked.join(F.broadcast(offsets), "_part")
+    bounds = sorted(set(df.approxQuantile(order[0], [i / buckets for i in range(1, buckets)], 0.001)))
+    # Null values sort first and lie in the lowest bucket.
+    bucket = sum((F.when(F.col(order[0]) >= b, 1).otherwise(0) for b in bounds), F.lit(0))
+    dealt = df.withColumn("_bucket", bucket)
+    counts = dealt.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket, so this unpartitioned window is bounded.
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(*order)
+    return (dealt.withColumn("_pos", F.row_number().over(within)).join(F.broadcast(offsets), "_bucket")
             .withColumn(out, (F.col("_offset") + F.col("_pos")).cast("long"))
-            .drop("_part", "_pos", "_offset"))
+            .drop("_bucket", "_pos", "_offset"))

@@ -51,8 +51,9 @@ def flag_finished_visits(acute_df: DataFrame, days: int = READMISSION_DAYS) -> D
     ``days`` by starts in buckets k and k + 1, so every start is also copied into the
     bucket before its own. Ordered by time descending with discharges before starts
     at equal times, the last start seen before a discharge is the nearest start
-    strictly after it; starts at exactly the discharge instant are counted over the
-    peers of that instant, less the visit's own start when it lasted no time.
+    strictly after it. A visit that ends before it starts can find its own start there
+    and takes the next one instead. Starts at exactly the discharge instant are counted
+    over the peers of that instant, less the visit's own start when it lasted no time.
     """
     width = max(int(days), 1)
     nul = {c: F.lit(None).cast(acute_df.schema[c].dataType) for c in ("hospital_id", "period_start", "period_end")}
@@ -73,10 +74,17 @@ def flag_finished_visits(acute_df: DataFrame, days: int = READMISSION_DAYS) -> D
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     same_instant = (Window.partitionBy("patient_id", "_b").orderBy("_t")
                     .rangeBetween(Window.currentRow, Window.currentRow))
-    next_start = F.last(F.when(F.col("_kind") == 0, F.col("_t")), ignorenulls=True).over(later)
+    is_start = F.col("_kind") == 0
+    following = F.last(F.when(is_start, F.col("_t")), ignorenulls=True).over(
+        later.rowsBetween(Window.unboundedPreceding, -1))
+    nearest = F.last(F.when(is_start, F.struct("_t", "encounter_id", "_following")), ignorenulls=True).over(later)
+    next_start = F.when(F.col("_nearest.encounter_id") == F.col("encounter_id"), F.col("_nearest._following")) \
+        .otherwise(F.col("_nearest._t"))
     starts_at_end = F.count(F.when(F.col("_kind") == 0, 1)).over(same_instant)
 
     flagged = (events
+               .withColumn("_following", following)
+               .withColumn("_nearest", nearest)
                .withColumn("_next", next_start)
                .withColumn("_peers", starts_at_end)
                .filter(F.col("_kind") == 1))

@@ -60,35 +60,25 @@ SELECT i.encounter_id, i.patient_id, i.hospital_id, i.hrrp_category, i.period_st
          AS readmitted_30d
 FROM washed i
 WHERE prev_end IS NULL OR epoch_us(period_start) - epoch_us(prev_end) >= 91 * 86400000000
-), g AS (
-  SELECT hospital_id, CAST(date_trunc('quarter', CAST(period_end AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS q, count(*) AS n_all,
-         (sign(CAST(sum(readmitted_30d) AS DOUBLE) / count(*)) * floor(abs(CAST(sum(readmitted_30d) AS DOUBLE) / count(*)) * 10000.0 + 0.5) / 10000.0) AS rate
+), n AS (
+  SELECT hospital_id, date_trunc('quarter', CAST(period_end AT TIME ZONE 'UTC' AS DATE)) AS q,
+         count(*) AS index_admissions, sum(readmitted_30d) AS readmitted
   FROM a GROUP BY 1, 2
-), cc AS (
-  SELECT hospital_id, CAST(date_trunc('quarter', CAST(period_end AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS q, hrrp_category, count(*) AS n,
-         (sign(CAST(sum(readmitted_30d) AS DOUBLE) / count(*)) * floor(abs(CAST(sum(readmitted_30d) AS DOUBLE) / count(*)) * 10000.0 + 0.5) / 10000.0) AS r
-  FROM c GROUP BY 1, 2, 3
 ), cats(hrrp_category, e, cost) AS (
   VALUES ('AMI', 0.155, 14800.0), ('HF', 0.215, 13500.0), ('Pneumonia', 0.160, 12200.0),
          ('COPD', 0.195, 11800.0), ('CABG', 0.125, 25000.0), ('THA_TKA', 0.045, 16500.0)
-), sc AS (
-  SELECT g.*, h.base_drg_revenue AS v, CAST(floor(g.n_all * (h.base_drg_revenue / 85000000.0)) AS BIGINT) AS t
-  FROM g JOIN hospitals h USING (hospital_id) WHERE h.base_drg_revenue IS NOT NULL
-), terms AS (
-  SELECT sc.*, k.hrrp_category, CAST(k.e AS DOUBLE) AS e, CAST(k.cost AS DOUBLE) AS cost,
-         least(CASE WHEN cc.r IS NULL OR cc.r = 0 THEN CAST(k.e AS DOUBLE) ELSE cc.r END * 1.0, 0.5) AS h,
-         greatest(1, CAST(floor(sc.t * CASE WHEN sc.n_all > 0 THEN CAST(coalesce(cc.n, 0) AS DOUBLE) / sc.n_all
-                                           ELSE 0.05 END) AS BIGINT)) AS d
-  FROM sc CROSS JOIN cats k
-  LEFT JOIN cc ON cc.hospital_id = sc.hospital_id AND cc.q = sc.q AND cc.hrrp_category = k.hrrp_category
-), t2 AS (SELECT *, h / e AS err, greatest(0.0, d * h - d * e) AS x FROM terms),
-agg AS (
-  SELECT hospital_id, q, v, t, rate, 0.0 + max(CASE WHEN hrrp_category = 'AMI' THEN x * cost END) + max(CASE WHEN hrrp_category = 'HF' THEN x * cost END) + max(CASE WHEN hrrp_category = 'Pneumonia' THEN x * cost END) + max(CASE WHEN hrrp_category = 'COPD' THEN x * cost END) + max(CASE WHEN hrrp_category = 'CABG' THEN x * cost END) + max(CASE WHEN hrrp_category = 'THA_TKA' THEN x * cost END) AS tc, (sign(sum((sign(x) * floor(abs(x) * 10.0 + 0.5) / 10.0))) * floor(abs(sum((sign(x) * floor(abs(x) * 10.0 + 0.5) / 10.0))) * 10.0 + 0.5) / 10.0) AS tex,
-         round(sum((sign(err) * floor(abs(err) * 10000.0 + 0.5) / 10000.0) * 10000.0)) AS eu
-  FROM t2 GROUP BY hospital_id, q, v, t, rate
-), p AS (SELECT *, CASE WHEN v > 0 THEN least(tc / v, 0.03) ELSE 0.0 END AS p FROM agg)
-SELECT hospital_id, q AS discharge_quarter, v AS base_drg_revenue, t AS total_discharges,
-       (sign(rate * 1.0 * 100.0) * floor(abs(rate * 1.0 * 100.0) * 100.0 + 0.5) / 100.0) AS readmission_rate_pct, (sign(p * 100.0) * floor(abs(p * 100.0) * 10000.0 + 0.5) / 10000.0) AS penalty_pct,
-       (sign(p * v) * floor(abs(p * v) * 100.0 + 0.5) / 100.0) AS penalty_amount, tex AS total_excess_readmissions,
-       sign(eu) * floor(abs(eu) / 6.0 + 0.5) / 10000.0 AS weighted_err
+), x AS (
+  SELECT hospital_id, date_trunc('quarter', CAST(period_end AT TIME ZONE 'UTC' AS DATE)) AS q, hrrp_category,
+         greatest(0.0, sum(readmitted_30d) - count(*) * any_value(CAST(e AS DOUBLE))) AS x, any_value(CAST(cost AS DOUBLE)) AS cost
+  FROM c JOIN cats USING (hrrp_category) GROUP BY 1, 2, 3
+), t AS (
+  SELECT hospital_id, q, sum(x) AS x, sum(x * cost) AS cost FROM x GROUP BY 1, 2
+), p AS (
+  SELECT n.hospital_id, CAST(n.q AS DATE) AS discharge_quarter, h.base_drg_revenue / 4 AS quarter_revenue, index_admissions, readmitted,
+         coalesce(t.x, 0.0) AS excess_readmissions, coalesce(t.cost, 0.0) AS excess_cost
+  FROM n JOIN hospitals h USING (hospital_id) LEFT JOIN t ON t.hospital_id = n.hospital_id AND t.q = n.q
+  WHERE h.base_drg_revenue IS NOT NULL
+)
+SELECT *, 100 * CASE WHEN quarter_revenue > 0 THEN least(excess_cost / quarter_revenue, 0.03) ELSE 0.0 END AS penalty_pct,
+       CASE WHEN quarter_revenue > 0 THEN least(excess_cost / quarter_revenue, 0.03) ELSE 0.0 END * quarter_revenue AS penalty_amount
 FROM p

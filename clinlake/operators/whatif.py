@@ -61,7 +61,8 @@ def hospital_condition_err(mix: DataFrame, year: int = 2024,
     out = agg.select("hospital_id", "category", D.alias("discharges"),
                      F.try_divide(F.col("_r"), D.cast("double")).alias("readmission_rate"),
                      e.alias("national_rate"), F.element_at(cost, F.col("category")).alias("_c"))
-    excess = F.greatest(F.lit(0.0), F.col("discharges") * (F.col("readmission_rate") - F.col("national_rate")))
+    over = F.col("discharges") * (F.col("readmission_rate") - F.col("national_rate"))
+    excess = F.when(over.isNotNull(), F.greatest(F.lit(0.0), over))  # unknown without a rate
     return out.select(
         "hospital_id", "category", "discharges", "readmission_rate", "national_rate",
         (F.col("readmission_rate") / F.col("national_rate")).alias("err"),
@@ -143,18 +144,17 @@ def peer_groups(hospitals: DataFrame, groups: int = 5) -> DataFrame:
     """Split hospitals with a known dual-eligible share into equal groups by
     ascending (share, hospital_id); sizes differ by at most one, larger first.
 
-    Ranks come from a distributed global sort, and the group follows from the rank
-    and the hospital count (a scalar subquery), so no window holds every hospital.
+    Ranks come from a distributed global rank, and the group follows from the rank
+    and the hospital count, so no window holds every hospital.
     """
     known = hospitals.filter(F.col("dual_eligible_pct").isNotNull()).select("hospital_id", "dual_eligible_pct")
-    total = known.agg(F.count(F.lit(1))).scalar()
+    total = known.count()
     ranked = global_rank(known, ["dual_eligible_pct", "hospital_id"])
-    base = F.floor(total / groups)
-    extra = total - base * groups
+    base, extra = divmod(total, groups)
     big = extra * (base + 1)
     r = F.col("_rank")
     group = (F.when(r <= big, F.floor((r - 1) / (base + 1)) + 1)
-             .otherwise(extra + F.floor((r - big - 1) / base) + 1))
+             .otherwise(extra + F.floor((r - big - 1) / max(base, 1)) + 1))
     return ranked.select("hospital_id", group.cast("int").alias("peer_group"))
 
 

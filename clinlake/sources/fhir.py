@@ -1,11 +1,11 @@
 """The raw FHIR change feed: validation, quarantine and flattening per resource type.
 
-Validation is row-local, so it is a pure projection with no shuffle. Bodies are
-parsed into Spark's VARIANT type with ``try_parse_json``. That parser stops after
-the first complete value, so "exactly one JSON object" is checked by parsing
-``[`` body ``]``: trailing text makes the array invalid, and a second value shows
-up as a second element. Fields are then read with ``try_variant_get`` paths; a
-missing field gives NULL, never an error.
+Validation is row-local, so it needs no shuffle. Bodies are parsed into Spark's VARIANT
+type with ``try_parse_json``. That parser stops after the first complete value, so each
+body is parsed as ``[`` body ``,`` record id ``]``: only if the body is one JSON value is
+the record id the second element, and the last. The parse stands in a generator, so it
+runs once however many fields are read from it. Fields are read with
+``try_variant_get`` paths; a missing field gives NULL, never an error.
 """
 
 from __future__ import annotations
@@ -40,23 +40,25 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     url = F.regexp_extract(F.col("request_url"), r"^([A-Za-z]+)/([^/\s]+)$", 0)
     url_type = F.when(url != "", F.regexp_extract("request_url", r"^([A-Za-z]+)/", 1))
     url_id = F.when(url != "", F.regexp_extract("request_url", r"/([^/\s]+)$", 1))
-    wrapped = F.expr("try_parse_json(concat('[', raw_json, ']'))")
+    known_type = F.col("_url_type").isin(*FHIR_RESOURCE_TYPES)
+    method = F.col("method")
+    wrapped = F.expr("try_parse_json(concat('[', raw_json, ',', record_id, ']'))")
     parsed = (feed
               .withColumn("_url_type", url_type).withColumn("_url_id", url_id)
-              .withColumn("_body", body)
-              .withColumn("_wrapped", F.when(F.col("raw_json").isNotNull(), wrapped)))
-    parsed = parsed.withColumn("_doc", F.expr("variant_get(_wrapped, '$[0]')"))
-    single = F.expr("variant_get(_wrapped, '$[1]') IS NULL")
+              .select("*", F.explode(F.array(F.when(known_type & (method == "PUT"), wrapped))).alias("_wrapped"))
+              .withColumn("_body", body))
+    parsed = parsed.withColumn("_doc", F.expr("try_variant_get(_wrapped, '$[0]', 'variant')"))
+    single = F.expr("try_variant_get(_wrapped, '$[1]', 'bigint') <=> record_id"
+                    " AND try_variant_get(_wrapped, '$[2]', 'variant') IS NULL")
+    parsed = parsed.withColumn("_version", F.expr(
+        "try_cast(try_variant_get(_doc, '$.meta.versionId', 'string') AS bigint)"))
     is_object = F.expr("schema_of_variant(_doc)").startswith("OBJECT")
     rtype, rid = _get("$.resourceType"), _get("$.id")
     ver_type = F.expr("schema_of_variant(try_variant_get(_doc, '$.meta.versionId'))")
     ver_text = _get("$.meta.versionId")
     whole = (F.when(ver_type == "STRING", ver_text.rlike(r"^[0-9]+$"))
-             .when(ver_type == "BIGINT", ver_text.cast("long") >= 0)
-             .when(ver_type.rlike(r"^DECIMAL\(\d+,0\)$"), ver_text.cast("decimal(38,0)") >= 0)
-             .otherwise(F.lit(False)))
-    known_type = F.col("_url_type").isin(*FHIR_RESOURCE_TYPES)
-    method = F.col("method")
+             .otherwise((ver_type == "BIGINT") | ver_type.rlike(r"^DECIMAL\(\d+,0\)$"))
+             & (F.col("_version") >= 0))
     reason = (F.when(F.col("_url_type").isNull(), "bad_request_url")
               .when(~known_type, "unknown_resource_type")
               .when(method == "DELETE", F.lit(None))
@@ -84,7 +86,7 @@ def fhir_feed_ingest(feed: DataFrame) -> DataFrame:
     return v.select(
         "record_id", F.col("_url_type").alias("resource_type"), F.col("_url_id").alias("resource_id"),
         "method",
-        F.when(is_put, _get("$.meta.versionId").cast("decimal(38,0)").cast("long")).alias("version_id"),
+        F.when(is_put, F.col("_version")).alias("version_id"),
         F.when(is_put, _instant("$.meta.lastUpdated")).alias("last_updated"),
         "received_at")
 
@@ -103,7 +105,7 @@ def _accepted_puts(feed: DataFrame, resource_type: str) -> DataFrame:
 
 def _common() -> list[Column]:
     return [F.col("record_id"), F.col("_url_id").alias("resource_id"),
-            _get("$.meta.versionId").cast("decimal(38,0)").cast("long").alias("version_id")]
+            F.col("_version").alias("version_id")]
 
 
 def _first_code(path: str) -> Column:
@@ -122,9 +124,10 @@ def flatten_patient(feed: DataFrame) -> DataFrame:
         F.col("_body").alias("raw_json"))
 
 
-def flatten_encounter(feed: DataFrame) -> DataFrame:
+def flatten_encounter(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Encounters, with the feed columns named in ``keep`` after the usual ones."""
     return _accepted_puts(feed, "Encounter").select(
-        *_common(), _after("Patient/", "$.subject.reference").alias("patient_id"),
+        *keep, *_common(), _after("Patient/", "$.subject.reference").alias("patient_id"),
         F.expr("try_cast(" + "substring(try_variant_get(_doc, '$.serviceProvider.reference', 'string'), 14)"
                + " as bigint)").alias("_hid"),
         _get("$.serviceProvider.reference").alias("_sp"),
@@ -133,7 +136,7 @@ def flatten_encounter(feed: DataFrame) -> DataFrame:
         F.col("_body").alias("raw_json"),
     ).select("record_id", "resource_id", "version_id", "patient_id",
              F.when(F.col("_sp").startswith("Organization/"), F.col("_hid")).alias("hospital_id"),
-             "class_code", "status", "period_start", "period_end", "raw_json")
+             "class_code", "status", "period_start", "period_end", "raw_json", *keep)
 
 
 def flatten_condition(feed: DataFrame) -> DataFrame:
@@ -214,8 +217,7 @@ def encounter_merge_candidates(encounters: DataFrame, feed: DataFrame) -> DataFr
     flat = current_rows(encounters).select(
         *MERGED_ENCOUNTER_COLUMNS, F.col("ingested_at").alias("_time"),
         F.lit(None).cast("long").alias("_record_id"))
-    puts = (flatten_encounter(feed)
-            .join(feed.select("record_id", "received_at"), "record_id")
+    puts = (flatten_encounter(feed, ("received_at",))
             .select(*MERGED_ENCOUNTER_COLUMNS, F.col("received_at").alias("_time"),
                     F.col("record_id").alias("_record_id")))
     return flat.unionByName(puts)

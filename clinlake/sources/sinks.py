@@ -51,21 +51,22 @@ def write_table(df: DataFrame, table: str, descriptions: dict[str, str] | None =
     """Replace catalog table ``table`` with ``df``; column descriptions become column
     comments and ``table_comment`` the table comment. Returns the written table.
 
-    Each run writes to a new folder (``path``, or one under the shared output root)
-    and points the catalog entry at it, so a replacement never clears a location.
+    Each run writes all files to a new folder (``path``, or one under the shared output
+    root) and only then points the catalog entry at it, so after a failed run the old
+    table is still there. Folders of earlier runs are left to their owner's clean-up.
     """
-    descriptions = descriptions or {}
-    cols = [F.col(c).alias(c, metadata={"comment": descriptions[c]}) if c in descriptions else F.col(c)
-            for c in df.columns]
-    location = path or new_run_folder(df.sparkSession, os.path.join("tables", table))
-    writer = df.select(*cols).write.mode("overwrite").format("parquet").option("path", location)
+    spark, descriptions = df.sparkSession, descriptions or {}
+    location = path or new_run_folder(spark, os.path.join("tables", table))
+    df.write.partitionBy(*(partition_by or [])).parquet(location)
+    quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                        + (f" COMMENT {quoted(descriptions[f.name])}" if f.name in descriptions else "") for f in df.schema)
+    partitions = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    comment = f" COMMENT {quoted(table_comment)}" if table_comment else ""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{partitions} LOCATION {quoted(location)}{comment}")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
-    spark = df.sparkSession
-    if table_comment:
-        text = table_comment.replace("'", "''")
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('comment' = '{text}')")
+        spark.sql(f"MSCK REPAIR TABLE {table}")
     return spark.table(table)
 
 

@@ -61,8 +61,7 @@ def merge_batch(batch: DataFrame, table: str) -> None:
     """Merge one batch of feed records into the bucketed encounter table."""
     spark = batch.sparkSession
     validated = fhir.validate_feed(batch).persist()
-    puts = (fhir.flatten_encounter(validated)
-            .join(validated.select("record_id", "received_at"), "record_id")
+    puts = (fhir.flatten_encounter(validated, ("received_at",))
             .select(*fhir.MERGED_ENCOUNTER_COLUMNS, F.col("received_at").alias("_time"),
                     F.col("record_id").alias("_record_id"), F.lit(None).cast("timestamp").alias("_deleted_at")))
     deletes = (fhir.fhir_feed_ingest(validated)
