@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions import current_rows, surrogate_id
@@ -58,40 +58,30 @@ def surrogate_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def table_quality(df: DataFrame, table_name: str, patient_ids: DataFrame | None) -> DataFrame:
-    """Rows, resources, exact copies, superseded rows, missing codes and orphans."""
-    w = Window.partitionBy("resource_id")
-    versions = df.withColumn("_max_version", F.max("version_id").over(w))
-    counts = versions.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("resource_id").alias("resources"),
-        F.count_if(F.col("version_id") < F.col("_max_version")).alias("superseded_rows"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-
-    cur = current_rows(df)
-    code_col = CODE_COLUMNS[table_name]
-    missing = (F.count_if(F.col(code_col).isNull()) if code_col
-               else F.lit(None)).cast("long").alias("missing_code")
-    if patient_ids is not None and "patient_id" in df.columns:
-        known = patient_ids.select(F.col("resource_id").alias("_pid")).distinct()
-        flagged = cur.join(known, cur["patient_id"] == known["_pid"], "left")
-        orphans = F.count_if(F.col("_pid").isNull()).cast("long").alias("orphan_rows")
-    else:
-        flagged = cur
-        orphans = F.lit(None).cast("long").alias("orphan_rows")
-    current_stats = flagged.agg(missing, orphans)
-
-    # Each statistic is a scalar subquery over one aggregate; Spark merges the
-    # subqueries that read the same aggregate, so each aggregate runs once.
-    def one(frame: DataFrame, col: str):
-        return frame.select(col).scalar()
-    return df.sparkSession.range(1).select(
-        F.lit(table_name).alias("table_name"),
-        one(counts, "rows").cast("long").alias("rows"),
-        one(counts, "resources").cast("long").alias("resources"),
-        (one(counts, "rows") - one(distinct_rows, "_distinct")).cast("long").alias("exact_copies"),
-        one(counts, "superseded_rows").cast("long").alias("superseded_rows"),
-        one(current_stats, "missing_code").alias("missing_code"),
-        one(current_stats, "orphan_rows").alias("orphan_rows"))
+    """Rows, resources, exact copies, superseded rows, missing codes and orphans.
+
+    Rows equal in (resource_id, version_id) are copies, so the table is read once and
+    counted per version, then per resource."""
+    code, has_patient = CODE_COLUMNS[table_name], patient_ids is not None and "patient_id" in df.columns
+    versions = df.groupBy("resource_id", "version_id").agg(
+        F.count(F.lit(1)).alias("n"), F.first(code or "resource_id").alias("code"),
+        F.first("patient_id" if has_patient else "resource_id").alias("patient"))
+    resources = versions.groupBy("resource_id").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions"),
+        F.max_by(F.struct("n", "code", "patient"), "version_id").alias("current"))
+    known = F.lit(None).cast("boolean")
+    if has_patient:
+        people = patient_ids.select(F.col("resource_id").alias("_person")).distinct()
+        resources = resources.join(people, F.col("current.patient") == F.col("_person"), "left")
+        known = F.col("_person").isNotNull()
+    total = lambda value, name: F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name)
+    count = lambda flag, name, use: (F.count_if(flag) if use else F.lit(None)).cast("long").alias(name)
+    return resources.agg(
+        total("n", "rows"), F.count("resource_id").alias("resources"),
+        total(F.col("n") - F.col("versions"), "exact_copies"),
+        total(F.col("n") - F.col("current.n"), "superseded_rows"),
+        count(F.col("current.code").isNull(), "missing_code", code),
+        count(~known, "orphan_rows", has_patient)).select(F.lit(table_name).alias("table_name"), "*")
 
 
 def clinical_data_quality(tables: dict[str, DataFrame]) -> DataFrame:

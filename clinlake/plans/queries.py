@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clinlake.operators import models, omop, penalty, population, quality, readmission, whatif
 from clinlake.plans import jobs
 from clinlake.sources import fhir
+from clinlake.sources.sinks import saved
 from clinlake.sources.tables import FLAT_TABLES, read_table, table_path
 
 
@@ -370,7 +371,7 @@ def patient_features(spark, location):
 
 
 def readmission_predictor(spark, location):
-    return models.readmission_predictor(_readmission_features(spark, location))
+    return models.readmission_predictor(saved(_readmission_features(spark, location)))
 
 
 def readmission_risk_tiers(spark, location):
@@ -385,11 +386,11 @@ def high_risk_patients(spark, location):
 
 def mortality_risk(spark, location):
     (pat,) = _t(spark, location, "patients")
-    return models.mortality_risk(_patient_features(spark, location), pat)
+    return models.mortality_risk(saved(_patient_features(spark, location)), pat)
 
 
 def patient_segments(spark, location):
-    return models.patient_segments(_patient_features(spark, location))
+    return models.patient_segments(saved(_patient_features(spark, location)))
 
 
 def segment_profiles(spark, location):

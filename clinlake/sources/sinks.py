@@ -45,6 +45,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder, for plans that
+    read it several times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def write_table(df: DataFrame, table: str, descriptions: dict[str, str] | None = None,
                 table_comment: str | None = None, partition_by: list[str] | None = None,
                 path: str | None = None) -> DataFrame:

@@ -6,8 +6,9 @@ micro-batch only has to recompute the patients it touches:
 1. the batch's rows are appended to an encounter history partitioned by a hash
    bucket of patient_id (a replayed batch only adds exact copies, which the
    current-version rule collapses, so the append is idempotent);
-2. the touched patients' full histories are read back (bucket pruning plus a
-   semi-join) and their flags recomputed with the batch operator;
+2. the patients that own a version of any visit of the batch, now or before, are
+   touched; all versions of their visits are read back and their flags recomputed
+   with the batch operator, so a visit that moves to another patient leaves the old one;
 3. the result table, partitioned by the same buckets, is upserted by rewriting
    just the touched buckets (dynamic partition overwrite), from a reliable
    checkpoint of the new bucket contents.
@@ -50,13 +51,15 @@ def update_batch(batch: DataFrame, epoch: int, output: str) -> None:
     rows = batch.withColumn("_bucket", _bucket()).persist()
     rows.write.mode("append").partitionBy("_bucket").parquet(history_path)
 
-    touched = rows.select("patient_id", "_bucket").distinct().persist()
-    buckets = [r._bucket for r in touched.select("_bucket").distinct().collect()]
     schema = T.StructType([*SCHEMAS["encounters"].fields, T.StructField("_bucket", T.IntegerType())])
-    history = (spark.read.schema(schema).parquet(history_path)
-               .filter(F.col("_bucket").isin(buckets)))
-    patient_history = history.join(touched.select("patient_id"), "patient_id", "left_semi").drop("_bucket")
-    fresh = readmission.allcause_readmission_flags(patient_history).withColumn("_bucket", _bucket())
+    history = spark.read.schema(schema).parquet(history_path)
+    owners = history.join(rows.select("resource_id").distinct(), "resource_id", "left_semi")
+    touched = owners.select("patient_id", "_bucket").distinct().persist()
+    buckets = [r._bucket for r in touched.select("_bucket").distinct().collect()]
+    visits = history.filter(F.col("_bucket").isin(buckets)).join(touched.select("patient_id"), "patient_id", "left_semi")
+    versions = history.join(visits.select("resource_id").distinct(), "resource_id", "left_semi").drop("_bucket")
+    fresh = readmission.allcause_readmission_flags(versions) \
+        .join(touched.select("patient_id"), "patient_id", "left_semi").withColumn("_bucket", _bucket())
     if _exists(spark, result_path):
         old = (spark.read.parquet(result_path).filter(F.col("_bucket").isin(buckets))
                .join(touched.select("patient_id"), "patient_id", "left_anti"))

@@ -55,3 +55,24 @@ def test_encounter_merge_job_equals_batch_merge_and_is_idempotent(spark, odd, sc
     table, _ = encounter_merge.merge_location(spark, scratch_dir)
     encounter_merge.merge_batch(feed, table)
     assert sorted(encounter_merge.read_merged(spark, table).collect()) == got
+
+
+def test_a_visit_that_changes_patient_leaves_the_old_one(spark, scratch_dir):
+    import datetime as dt
+
+    from clinlake.operators import readmission
+    from clinlake.sources.tables import SCHEMAS
+    at = lambda day: dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc)
+    row = lambda **kw: {"status": "finished", "class_code": "IMP", "source_system": "made up", "ingested_at": at(1), "hospital_id": 1, **kw}
+    batches = [
+        [row(resource_id="a", version_id=1, patient_id="p1", period_start=at(1), period_end=at(2)),
+         row(resource_id="b", version_id=1, patient_id="p1", period_start=at(9), period_end=at(10))],
+        [row(resource_id="b", version_id=2, patient_id="p2", period_start=at(9), period_end=at(10))],
+        [row(resource_id="c", version_id=1, patient_id="p1", period_start=at(20), period_end=at(21))]]
+    src = os.path.join(scratch_dir, "moved")
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMAS["encounters"]).coalesce(1).write.mode("append").parquet(src)
+        readmission_stream.start_readmission_stream(
+            spark, src, os.path.join(scratch_dir, "flags"), os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+        want = readmission.allcause_readmission_flags(spark.read.schema(SCHEMAS["encounters"]).parquet(src))
+        assert sorted(readmission_stream.read_flags(spark, os.path.join(scratch_dir, "flags")).collect()) == sorted(want.collect())
