@@ -79,18 +79,21 @@ def _features(docs: DataFrame, metadata: list[str], carried: list[str]) -> DataF
         featurise(metadata, carried), schema + "features array<double>").withColumn("features", array_to_vector("features"))
 
 
-def fit_quality(labelled: DataFrame, metadata: list[str] | None = None, max_rows: int = 20_000, seed: int = 7):
-    """Fit the model on ``text``, ``metadata`` columns and ``label`` (0 or 1).
+def fit_quality(docs: DataFrame, labels: DataFrame, metadata: list[str] | None = None,
+                max_rows: int = 20_000, seed: int = 7):
+    """Fit the model on ``text`` and ``metadata`` of ``docs`` and ``label`` (0 or 1; others
+    are ignored) of ``labels``, matched by doc_id.
 
-    Of a larger table, a random sample of about ``max_rows`` rows is used. Returns null
-    if both labels do not occur; scores are then constant."""
+    Of more labels, a random sample of about ``max_rows`` is used, so the labels travel to
+    the documents and no text is shuffled. Returns null if both labels do not occur."""
     metadata = metadata or []
-    counts = {r["label"]: r["count"] for r in labelled.where("label IN (0, 1)").groupBy("label").count().collect()}
+    labels = labels.where("label IN (0, 1)").select("doc_id", F.col("label").cast("double").alias("label"))
+    counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
-    share = min(1.0, max_rows / sum(counts.values()))
-    rows = labelled.where("label IN (0, 1)").withColumn("label", F.col("label").cast("double")).sample(share, seed)
-    rows = _features(rows, metadata, ["label"]).coalesce(8).cache()
+    labels = labels.sample(min(1.0, max_rows / sum(counts.values())), seed)
+    rows = docs.select(*dict.fromkeys(["doc_id", "text", *metadata])).join(F.broadcast(labels), "doc_id")
+    rows = _features(rows, metadata, ["label"]).repartition(8).cache()
     model = FMClassifier(factorSize=4, stepSize=0.05, maxIter=80, regParam=1e-4, seed=seed).fit(rows)
     rows.unpersist()
     return model
@@ -116,8 +119,8 @@ def held_out(doc_id: str = "doc_id"):
 
 def train_on_labels(docs: DataFrame, labels: DataFrame):
     """Fit on ``labels.quality`` of the documents that are not held out."""
-    known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label")).where("label IS NOT NULL")
-    return fit_quality(docs.select("doc_id", "text", "n_chars").join(known, "doc_id"), ["n_chars"])
+    known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    return fit_quality(docs, known, ["n_chars"])
 
 
 def quality_scores(spark: SparkSession, location: str) -> DataFrame:
