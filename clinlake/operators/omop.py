@@ -174,3 +174,24 @@ def omop_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "omop_observation": omop_observation(tables["observations"], concepts),
         "omop_death": omop_death(tables["patients"]),
     }
+
+
+def omop_concept_ancestry(occurrences: DataFrame, concepts: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """Condition records and persons per concept, its own and with all narrower concepts.
+
+    ``occurrences`` is the OMOP condition table; unmapped records (concept 0) are left
+    out. Records are first counted per concept and person, so the hierarchy join sees one
+    row for each pair however many records it has."""
+    own = occurrences.where("condition_concept_id <> 0").groupBy(
+        F.col("condition_concept_id").alias("leaf"), "person_id").agg(F.count(F.lit(1)).alias("n"))
+    above = ancestors.select(F.col("descendant_concept_id").alias("leaf"), F.col("ancestor_concept_id").alias("concept_id")) \
+        .where("leaf <> concept_id").distinct()
+    itself = own.withColumn("concept_id", F.col("leaf"))
+    rolled = itself.unionByName(own.join(above, "leaf")).groupBy("concept_id", "person_id").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("leaf") == F.col("concept_id"), F.col("n"))).alias("direct"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    counts = rolled.groupBy("concept_id").agg(
+        total("direct").alias("record_count"), F.count("direct").alias("person_count"),
+        total("n").alias("rolled_up_records"), F.count(F.lit(1)).alias("rolled_up_persons"))
+    return counts.join(concepts.select("concept_id", "concept_name"), "concept_id", "left").select(
+        "concept_id", "concept_name", "record_count", "person_count", "rolled_up_records", "rolled_up_persons")

@@ -126,3 +126,18 @@ def icd10_crosswalk_categories(conditions: DataFrame, crosswalk: DataFrame) -> D
                    F.trim(F.col("code")).alias("_code")))
     return (cur.join(pairs, "_code").select("condition_id", "patient_id", "hrrp_category")
             .distinct())
+
+
+def concept_unmapped_codes(tables: dict[str, DataFrame]) -> DataFrame:
+    """Codes of current rows without a vocabulary concept, per domain, with the rows and
+    patients they affect and the text of one such row, for vocabulary curation."""
+    frames = []
+    for domain, table, col, vocabulary in COVERAGE_DOMAINS:
+        display = "medication_display" if domain == "drug" else "display"
+        codes = (current_rows(tables[table]).withColumn("code", F.trim(F.col(col))).where("code IS NOT NULL")
+                 .groupBy("code", "patient_id").agg(F.count(F.lit(1)).alias("n"), F.min(display).alias("display"))
+                 .groupBy("code").agg(F.min("display").alias("display"), F.sum("n").cast("long").alias("row_count"),
+                                      F.count("patient_id").alias("patients")))
+        known = tables["concept_lookup"].where(F.col("vocabulary") == vocabulary).select(F.col("source_code").alias("code"))
+        frames.append(codes.join(known, "code", "left_anti").select(F.lit(domain).alias("domain"), "*"))
+    return _union(frames)

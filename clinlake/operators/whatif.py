@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake import constants as K
-from clinlake.functions import global_rank
+from clinlake.functions import global_rank, round_half_away
 
 
 def _lit_map(d: Mapping[str, float]) -> Column:
@@ -271,3 +271,67 @@ def care_worklist(scored: DataFrame, k: int = 100, national: Mapping[str, float]
     w = Window.partitionBy("hospital_id").orderBy(F.desc("exposure"), F.asc("patient_id"))
     return (per_patient.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k))
+
+
+def intervention_plan_savings(err: DataFrame, hospitals: DataFrame, plan: DataFrame,
+                              costs: Mapping[str, float] | None = None) -> DataFrame:
+    """Penalty saved per hospital when all cuts of a plan take effect together.
+
+    ``plan`` has hospital_id, category and reduction_pct, the percent by which the
+    category's readmission rate falls; a missing row is no cut. The 3% cap applies to the
+    hospital's total before and after. Hospitals without a reported revenue are left out."""
+    cost = F.element_at(_lit_map(costs or K.READMISSION_COSTS), F.col("category"))
+    cut = F.col("readmission_rate") * (1 - F.coalesce("reduction_pct", F.lit(0)) / 100)
+    excess = F.greatest(F.lit(0.0), F.col("discharges") * (cut - F.col("national_rate"))) * cost
+    totals = err.join(plan, ["hospital_id", "category"], "left").groupBy("hospital_id").agg(
+        F.count_if(F.col("reduction_pct") > 0).alias("interventions"),
+        F.sum(F.coalesce("excess_cost", F.lit(0.0))).alias("before"),
+        F.sum(F.when(cut.isNotNull(), excess).otherwise(0.0)).alias("after"),
+        F.sum(F.coalesce(F.col("discharges") * (F.col("readmission_rate") - cut), F.lit(0.0))).alias("prevented_readmissions"))
+    revenue = F.col("base_drg_revenue")
+    priced = totals.join(hospitals.select("hospital_id", "base_drg_revenue"), "hospital_id").where("base_drg_revenue IS NOT NULL") \
+        .withColumn("penalty_before", _penalty_share(F.col("before"), revenue) * revenue) \
+        .withColumn("penalty_after", _penalty_share(F.col("after"), revenue) * revenue)
+    saved = F.col("penalty_before") - F.col("penalty_after")
+    return priced.select(
+        "hospital_id", "interventions", "penalty_before", "penalty_after", round_half_away(saved, 2).alias("savings"),
+        "prevented_readmissions", round_half_away(F.when(
+            F.col("prevented_readmissions") != 0, saved / F.col("prevented_readmissions")), 2).alias("savings_per_prevented"))
+
+
+def measured_err_alerts(monthly: DataFrame, threshold: float = 1.0, national: Mapping[str, float] | None = None) -> DataFrame:
+    """Months in which a hospital's measured ERR for a category crosses the threshold.
+
+    ``monthly`` holds measured admissions and readmissions per hospital, category and
+    discharge month. The ERR of a month covers the 12 months that end with it and is
+    compared with the one of the latest earlier month that has a row."""
+    history = Window.partitionBy("hospital_id", "hrrp_category").orderBy("_month")
+    month = F.year("discharge_month") * 12 + F.month("discharge_month")
+    rows = monthly.where("hospital_id IS NOT NULL AND hrrp_category <> 'ALL'").withColumn("_month", month)
+    for c in ("index_admissions", "readmitted"):
+        rows = rows.withColumn(f"_{c}", F.sum(c).over(history.rangeBetween(-11, 0)))
+    nat = F.element_at(_lit_map(national or K.NATIONAL_RATES), F.col("hrrp_category"))
+    rows = rows.withColumn("err", F.col("_readmitted") / F.col("_index_admissions") / nat) \
+        .withColumn("previous_err", F.lag("err").over(history))
+    above, was_above = F.col("err") > threshold, F.col("previous_err") > threshold
+    return rows.where(above != was_above).select(
+        "hospital_id", "hrrp_category", "discharge_month", F.col("_index_admissions").alias("index_admissions"),
+        F.col("_readmitted").alias("readmitted"), "previous_err", "err", F.when(above, "above").otherwise("below").alias("direction"))
+
+
+def care_targeting(flags: DataFrame, scores: DataFrame, national: Mapping[str, float] | None = None,
+                   costs: Mapping[str, float] | None = None) -> DataFrame:
+    """Every hospital's patients by the penalty exposure that model scores give them.
+
+    ``flags`` are flagged index admissions per category, ``scores`` have encounter_id and
+    readmission_risk. Only categories whose measured ERR at the hospital is above 1 count,
+    and only stays with a score."""
+    nat, cost = (F.element_at(_lit_map(m), F.col("hrrp_category")) for m in (national or K.NATIONAL_RATES, costs or K.READMISSION_COSTS))
+    flags = flags.where("hospital_id IS NOT NULL")
+    over = flags.groupBy("hospital_id", "hrrp_category").agg((F.avg("readmitted_30d") / nat).alias("err")).where("err > 1")
+    stays = flags.join(over, ["hospital_id", "hrrp_category"], "left_semi").join(
+        scores.select("encounter_id", "readmission_risk"), "encounter_id").withColumn("cost", cost)
+    order = Window.partitionBy("hospital_id").orderBy(F.desc("exposure"), "patient_id")
+    return stays.groupBy("hospital_id", "patient_id").agg(
+        F.count_distinct("encounter_id").alias("stays"), F.sum("cost").alias("cost_at_stake"),
+        F.sum(F.col("readmission_risk") * F.col("cost")).alias("exposure")).withColumn("rank", F.row_number().over(order))

@@ -219,3 +219,16 @@ def clinical_data_quality_job(spark: SparkSession, location: str,
         "missing_code": "Current rows without a code (NULL for patients)",
         "orphan_rows": "Current rows whose patient is unknown (NULL for patients)"},
         "Quality profile of the flat clinical tables")
+
+
+def care_targeting_job(spark: SparkSession, location: str, table: str = "care_targeting",
+                       scores: str = "readmission_risk_scores") -> DataFrame:
+    """Write the care worklist of every hospital, ranked by the risk in the table
+    ``scores``, which the readmission risk job writes; it runs first if there is none."""
+    from clinlake.operators import readmission, whatif
+    if not spark.catalog.tableExists(scores):
+        readmission_risk_job(spark, location, scores)
+    flags = readmission.condition_readmission_flags(*(read_table(spark, location, n) for n in ("encounters", "conditions")))
+    return sinks.write_table(whatif.care_targeting(flags, spark.table(scores)), table, {
+        "cost_at_stake": "Cost of a readmission, summed over the patient's stays and categories",
+        "exposure": "The same, weighted by each stay's readmission risk"}, "Patients for care management, by hospital")

@@ -452,3 +452,23 @@ def encounter_upsert_job(spark, location):
 def hospital_quarter_penalty(spark, location):
     enc, cond, hosp = _t(spark, location, "encounters", "conditions", "hospitals")
     return penalty.hospital_quarter_penalty(readmission.combined_readmission_flags(enc, cond), hosp)
+
+
+def omop_concept_ancestry(spark, location):
+    cond, concepts, ancestors = _t(spark, location, "conditions", "concept_lookup", "concept_ancestor")
+    return omop.omop_concept_ancestry(omop.omop_condition_occurrence(cond, concepts), concepts, ancestors)
+
+
+def concept_unmapped_codes(spark, location):
+    return quality.concept_unmapped_codes(_tables(
+        spark, location, "conditions", "procedure_records", "medication_requests", "observations", "concept_lookup"))
+
+
+def measured_err_alerts(spark, location):
+    return whatif.measured_err_alerts(readmission_monthly_by_hospital(spark, location))
+
+
+def care_targeting_job(spark, location):
+    # A fresh score table for these data, whatever an earlier run left in the catalog.
+    jobs.readmission_risk_job(spark, location)
+    return jobs.care_targeting_job(spark, location)

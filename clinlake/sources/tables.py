@@ -60,6 +60,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("domain", S)),
     "icd10_crosswalk": _schema(
         ("snomed_code", S), ("icd10_code", S), ("hrrp_category", S), ("map_rule", S)),
+    "concept_ancestor": _schema(
+        ("ancestor_concept_id", L), ("descendant_concept_id", L), ("min_levels", T.IntegerType())),
 }
 
 # The flat tables that hold versioned FHIR resources.

@@ -96,3 +96,36 @@ def test_a_failed_replacement_leaves_the_old_table(spark):
     assert spark.table("kept_table").count() == 3
     assert spark.table("kept_table").schema["id"].metadata["comment"] == "It's a number"
     assert sinks.write_table(spark.range(5), "kept_table").count() == 5
+
+
+def test_alerts_compare_twelve_months_with_the_month_before(spark):
+    month = lambda y, m: dt.date(y, m, 1)
+    rows = [(1, month(2023, 1), "HF", 10, 1), (1, month(2023, 2), "HF", 10, 9), (1, month(2024, 2), "HF", 10, 0),
+            (1, month(2023, 1), "ALL", 10, 0), (1, month(2023, 2), "ALL", 10, 9), (None, month(2023, 2), "HF", 1, 1)]
+    monthly = spark.createDataFrame(rows, "hospital_id long, discharge_month date, hrrp_category string, index_admissions long, readmitted long")
+    got = [tuple(r) for r in whatif.measured_err_alerts(monthly).orderBy("discharge_month").collect()]
+    low, high = 0.1 / 0.215, 0.5 / 0.215
+    assert got == [(1, "HF", month(2023, 2), 20, 10, pytest.approx(low), pytest.approx(high), "above"),
+                   (1, "HF", month(2024, 2), 10, 0, pytest.approx(high), 0.0, "below")]
+
+
+def test_a_plan_saves_what_falls_below_the_cap(spark):
+    err = spark.createDataFrame(
+        [(1, "HF", 100, 0.315, 0.215, 135_000.0), (1, "AMI", 100, None, 0.155, None)],
+        "hospital_id long, category string, discharges long, readmission_rate double, national_rate double, excess_cost double")
+    plan = spark.createDataFrame([(1, "HF", 20), (1, "AMI", 10)], "hospital_id long, category string, reduction_pct int")
+    hospitals = spark.createDataFrame([(1, 4_000_000.0), (2, None)], "hospital_id long, base_drg_revenue double")
+    row = whatif.intervention_plan_savings(err, hospitals, plan).first()
+    # The cut prevents 6.3 of 10 excess readmissions; 3.7 at $13,500 remain, and 3% of revenue was the cap.
+    assert (row.interventions, row.penalty_before) == (2, 120_000.0)
+    assert row.penalty_after == pytest.approx(49_950.0) and row.savings == 70_050.0
+    assert row.prevented_readmissions == pytest.approx(6.3) and row.savings_per_prevented == 11_119.05
+
+
+def test_care_targeting_counts_a_stay_once_per_category(spark):
+    flags = spark.createDataFrame(
+        [("e1", "p1", 1, "HF", 1), ("e1", "p1", 1, "AMI", 1), ("e2", "p2", 1, "HF", 1), ("e3", "p2", 1, "HF", 1), ("e4", "p3", 2, "HF", 0)],
+        "encounter_id string, patient_id string, hospital_id long, hrrp_category string, readmitted_30d int")
+    scores = spark.createDataFrame([("e1", 0.5), ("e2", 0.1), ("e4", 0.9)], "encounter_id string, readmission_risk double")
+    got = [tuple(r) for r in whatif.care_targeting(flags, scores).orderBy("rank").collect()]
+    assert got == [(1, "p1", 1, 28_300.0, pytest.approx(14_150.0), 1), (1, "p2", 1, 13_500.0, pytest.approx(1_350.0), 2)]
