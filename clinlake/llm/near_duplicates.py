@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clinlake.llm.components import connected_components
 from clinlake.llm.words import mix, sequence_hashes, text_slices, word_hashes
+from clinlake.sources.sinks import saved
 
 SHINGLE_WORDS, COLLECTIONS, PER_COLLECTION, NEIGHBOURS = 5, 12, 3, 6
 
@@ -33,7 +34,7 @@ def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> Iterator[np.ndarray
             if b - a >= n:
                 yield np.unique(runs[a:b - n + 1])
             else:
-                yield mix(sequence_hashes(words[a:b], b - a) + np.uint64(b - a)) if b > a else words[:0]
+                yield sequence_hashes(words[a:b], b - a) if b > a else words[:0]
 
 
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,8 +74,8 @@ def confirmed(percent: int):
 def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Attach both texts to the pairs of ids and keep the similar ones."""
     texts = [docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
-    return pairs.join(texts[0], "a").join(texts[1], "b").select("a", "b", "text_a", "text_b") \
-        .mapInArrow(confirmed(percent), "a long, b long").checkpoint()
+    both = pairs.join(texts[0], "a").join(texts[1], "b").select("a", "b", "text_a", "text_b")
+    return saved(both.mapInArrow(confirmed(percent), "a long, b long"))
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -86,32 +87,35 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     and no links. A pair at the threshold shares no table with a chance of 2 in 10,000;
     more similar pairs far less.
 
-    Documents with equal sets count once from here on. In each table, every member is
-    first compared with the smallest id it met, which settles large groups at a linear
-    cost. Where members of different groups remain, each is compared with its next
-    ``NEIGHBOURS`` in an order that differs by table.
+    Documents with equal sets count once. Each is first compared with the smallest id
+    that it met in any table, which settles large groups with one comparison a document.
+    Where a table's bucket still holds different groups, its members are compared with
+    its smallest id and with their next ``NEIGHBOURS`` in an order that differs by table.
     """
     docs = docs.select("doc_id", "text")
-    signed = docs.mapInArrow(signatures, "doc_id long, n_shingles long, set_id string, keys array<long>").checkpoint()
+    signed = saved(docs.mapInArrow(signatures, "doc_id long, n_shingles long, set_id string, keys array<long>"))
     classes = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
     tables = F.array(*[F.xxhash64(F.lit(i * COLLECTIONS + j), F.get("keys", F.lit(i)), F.get("keys", F.lit(j)))
                        for i, j in combinations(range(COLLECTIONS), 2)])
     entries = classes.select("id", F.explode(tables).alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1")
-    met = entries.join(shared, "key").checkpoint()
-    first = _confirm(met.select(F.col("leader").alias("a"), F.col("id").alias("b")).where("a <> b").distinct(), docs, percent)
+    met = saved(entries.join(shared, "key"))
+    nearest = met.where("leader <> id").groupBy(F.col("id").alias("b")).agg(F.min("leader").alias("a"))
+    first = _confirm(nearest, docs, percent)
 
-    group = first.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("found"))
-    met = met.join(group, "id", "left").withColumn("found", F.coalesce("found", "id"))
-    open_keys = met.groupBy("key").agg(F.min("found").alias("low"), F.max("found").alias("high")).where("low <> high")
+    met = met.join(connected_components(first), "id", "left").withColumn("found", F.coalesce("component", "id"))
+    open_keys = met.groupBy("key").agg(F.min("found").alias("low"), F.max("found").alias("high"),
+                                       F.min_by("found", "id").alias("leader_found")).where("low <> high")
     # Buckets beyond some 10,000 members are dealt over several tasks.
     order = Window.partitionBy("key", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / 10_000))).orderBy(F.xxhash64("key", "id"))
-    near = met.join(open_keys, "key", "left_semi").select("id", "found", F.array(*[
-        F.lead(F.struct("id", "found"), k).over(order) for k in range(1, NEIGHBOURS + 1)]).alias("next"))
-    pairs = near.select("id", "found", F.explode("next").alias("x")).where("x.id IS NOT NULL AND x.found <> found") \
+    near = met.join(open_keys, "key").select("id", "found", F.array(
+        F.struct(F.col("leader").alias("id"), F.col("leader_found").alias("found")),
+        *[F.lead(F.struct("id", "found"), k).over(order) for k in range(1, NEIGHBOURS + 1)]).alias("next"))
+    others = F.filter("next", lambda x: x["found"] != F.col("found"))
+    pairs = near.select("id", F.explode(others).alias("x")) \
         .select(F.least("id", "x.id").alias("a"), F.greatest("id", "x.id").alias("b")).distinct()
-    second = _confirm(pairs.join(first, ["a", "b"], "left_anti"), docs, percent)
+    second = _confirm(pairs.join(nearest, ["a", "b"], "left_anti"), docs, percent)
 
     reached = connected_components(first.union(second))
     classes = classes.select("set_id", "id").join(reached, "id", "left") \
