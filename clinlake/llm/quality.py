@@ -47,7 +47,7 @@ def structure(data: np.ndarray, offsets: np.ndarray, words: np.ndarray, first: n
 
 
 def featurise(metadata: list[str], carried: list[str]):
-    """Turn Arrow batches into ``carried`` columns and ``features``: hashed words of unit
+    """Turn Arrow batches into ``carried`` columns and ``_features``: hashed words of unit
     length, then one flag for the bin of each structure statistic and metadata value
     (none for a null)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,14 +69,14 @@ def featurise(metadata: list[str], carried: list[str]):
                 values = np.hstack([tf, flags])
                 features = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(rows) + 1) * values.shape[1], pa.int32()), pa.array(values.ravel()))
-                yield pa.RecordBatch.from_arrays([*(batch[c].slice(a, b - a) for c in carried), features], [*carried, "features"])
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(a, b - a) for c in carried), features], [*carried, "_features"])
     return run
 
 
 def _features(docs: DataFrame, metadata: list[str], carried: list[str]) -> DataFrame:
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(carried).schema)
     return docs.select(*dict.fromkeys(["text", *metadata, *carried])).mapInArrow(
-        featurise(metadata, carried), schema + "features array<double>").withColumn("features", array_to_vector("features"))
+        featurise(metadata, carried), schema + "_features array<double>").withColumn("_features", array_to_vector("_features"))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, metadata: list[str] | None = None,
@@ -94,7 +94,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: list[str] | None =
     labels = labels.sample(min(1.0, max_rows / sum(counts.values())), seed)
     rows = docs.select(*dict.fromkeys(["doc_id", "text", *metadata])).join(F.broadcast(labels), "doc_id")
     rows = _features(rows, metadata, ["label"]).repartition(8).cache()
-    model = FMClassifier(factorSize=4, stepSize=0.05, maxIter=80, regParam=1e-4, seed=seed).fit(rows)
+    model = FMClassifier(featuresCol="_features", probabilityCol="_probability", rawPredictionCol="_raw",
+                         predictionCol="_predicted", factorSize=4, stepSize=0.05, maxIter=80, regParam=1e-4, seed=seed).fit(rows)
     rows.unpersist()
     return model
 
@@ -109,7 +110,7 @@ def score_quality(docs: DataFrame, model, metadata: list[str] | None = None,
     if model is None:
         return docs.select(*carried, F.lit(0.5).alias("score"))
     scored = model.transform(_features(docs, metadata or [], carried))
-    return scored.select(*carried, F.get(vector_to_array("probability"), F.lit(1)).alias("score"))
+    return scored.select(*carried, F.get(vector_to_array("_probability"), F.lit(1)).alias("score"))
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -55,9 +55,9 @@ def labelled_samples(docs: DataFrame, max_docs: int = 20_000) -> DataFrame:
 def fit_markov(samples: DataFrame) -> list[float] | None:
     """Log-likelihood ratio of random strings to identifiers for each pair of symbols.
 
-    Counts pairs of neighbouring characters in ``samples`` (text, secret), adding one to
-    each. Returns null if either label is missing. At most two counts for each pair of
-    ``SYMBOLS`` come to the driver."""
+    Counts pairs of neighbouring characters in ``samples`` (text, secret). A rare first
+    character leans on how common the second is in all. Returns null if either label is
+    missing. At most two counts for each pair of ``SYMBOLS`` come to the driver."""
     pairs = samples.select("secret", F.explode(F.transform(
         F.sequence(F.lit(1), F.greatest(F.length("text") - 1, F.lit(1))),
         lambda i: F.substring("text", i, F.lit(2)))).alias("pair")).where(F.length("pair") == 2)
@@ -66,9 +66,9 @@ def fit_markov(samples: DataFrame) -> list[float] | None:
         return None
 
     def chances(secret: bool) -> list[float]:
-        out = []
+        out, common = [], [1 + sum(counts.get((secret, a + b), 0) for a in SYMBOLS) for b in SYMBOLS]
         for a in SYMBOLS:
-            row = [counts.get((secret, a + b), 0) + 1 for b in SYMBOLS]
+            row = [counts.get((secret, a + b), 0) + 5 * n / sum(common) for b, n in zip(SYMBOLS, common)]
             out += [math.log(n / sum(row)) for n in row]
         return out
 
