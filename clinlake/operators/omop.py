@@ -10,7 +10,9 @@ keeps a sort-merge join (with skew splitting) when a full vocabulary is large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake import constants as K
@@ -195,3 +197,79 @@ def omop_concept_ancestry(occurrences: DataFrame, concepts: DataFrame, ancestors
         total("n").alias("rolled_up_records"), F.count(F.lit(1)).alias("rolled_up_persons"))
     return counts.join(concepts.select("concept_id", "concept_name"), "concept_id", "left").select(
         "concept_id", "concept_name", "record_count", "person_count", "rolled_up_records", "rolled_up_persons")
+
+
+def omop_immunization_exposure(immunizations: DataFrame, deletes: DataFrame, concepts: DataFrame) -> DataFrame:
+    """Immunizations of the feed as OMOP drug exposures with vaccine (CVX) concepts.
+
+    ``immunizations`` are the flattened records with received_at; per resource the largest
+    version wins, then the latest received, then the largest record id. ``deletes``
+    (resource_id, received_at) remove what was received before them."""
+    columns = ["version_id", "received_at", "record_id", "patient_id", "vaccine_code", "occurrence_date"]
+    winners = immunizations.groupBy("resource_id").agg(F.max(F.struct(*columns)).alias("x")).select("resource_id", "x.*")
+    gone = deletes.groupBy("resource_id").agg(F.max("received_at").alias("deleted_at"))
+    kept = winners.join(gone, "resource_id", "left").where("deleted_at IS NULL OR deleted_at <= received_at")
+    return concept_mapping(kept, "vaccine_code", "CVX", concepts).select(
+        surrogate_id("resource_id").alias("drug_exposure_id"), surrogate_id("patient_id").alias("person_id"),
+        F.col("concept_id").alias("drug_concept_id"), F.col("occurrence_date").alias("drug_exposure_start_date"),
+        F.col("occurrence_date").alias("drug_exposure_end_date"),
+        F.lit(K.DRUG_TYPE).cast("long").alias("drug_type_concept_id"), F.col("vaccine_code").alias("drug_source_value"))
+
+
+def omop_eras(records: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Continuous spans of a concept per person, bridging gaps of up to ``gap_days``.
+
+    ``records`` has person_id, concept_id, start_date and end_date. Unmapped records
+    (concept 0) and those without a start are left out; a missing or earlier end counts
+    as the start. Equal records are counted first, so copies cost nothing later."""
+    spans = records.where("concept_id <> 0 AND start_date IS NOT NULL").groupBy(
+        "person_id", "concept_id", "start_date", F.greatest("start_date", "end_date").alias("end_date")).agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("person_id", "concept_id").orderBy("start_date", "end_date")
+    reached = F.max("end_date").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.date_diff("start_date", "reached") <= gap_days, 0).otherwise(1)
+    eras = spans.withColumn("reached", reached).withColumn("era", F.sum(opens).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return eras.groupBy("person_id", "concept_id", "era").agg(
+        F.min("start_date").alias("era_start_date"), F.max("end_date").alias("era_end_date"),
+        F.sum("n").alias("occurrence_count")).drop("era")
+
+
+#: Event table -> columns of its start date and, where it has one, end date.
+EVENT_DATES = {
+    "omop_visit_occurrence": ("visit_start_date", "visit_end_date"),
+    "omop_condition_occurrence": ("condition_start_date", "condition_end_date"),
+    "omop_procedure_occurrence": ("procedure_date", None),
+    "omop_drug_exposure": ("drug_exposure_start_date", "drug_exposure_end_date"),
+    "omop_measurement": ("measurement_date", None),
+    "omop_observation": ("observation_date", None),
+}
+
+
+def omop_plausibility_checks(tables: dict[str, DataFrame]) -> DataFrame:
+    """Implausible records per OMOP event table: unknown persons, ends before starts, and
+    starts before birth, after death or outside the person's observation period.
+
+    Events are counted per person and dates before they meet the one row that holds a
+    person's birth, death and period. A comparison with a missing date never counts."""
+    no_date = F.lit(None).cast("date")
+    people = reduce(DataFrame.unionByName, [
+        tables["omop_person"].select("person_id", F.lit(1).alias("known"), utc_date("birth_datetime").alias("born"),
+                                     *(no_date.alias(c) for c in ("died", "first", "last")), F.lit(None).cast("int").alias("seen")),
+        tables["omop_death"].select("person_id", F.lit(None).cast("int").alias("known"), no_date.alias("born"), F.col("death_date").alias("died"),
+                                    no_date.alias("first"), no_date.alias("last"), F.lit(None).cast("int").alias("seen")),
+        tables["omop_observation_period"].select(
+            "person_id", F.lit(None).cast("int").alias("known"), no_date.alias("born"), no_date.alias("died"),
+            F.col("observation_period_start_date").alias("first"), F.col("observation_period_end_date").alias("last"), F.lit(1).alias("seen"))])
+    people = people.groupBy("person_id").agg(*(F.max(c).alias(c) for c in people.columns[1:]))
+    events = reduce(DataFrame.unionByName, [
+        tables[name].groupBy(F.lit(name).alias("table_name"), "person_id", F.col(start).alias("start"),
+                             (F.col(end) if end else no_date).alias("end")).agg(F.count(F.lit(1)).alias("n"))
+        for name, (start, end) in EVENT_DATES.items()])
+    count = lambda flag: F.coalesce(F.sum(F.when(flag, F.col("n"))), F.lit(0)).cast("long")
+    ended = F.col("table_name").isin([name for name, (_, end) in EVENT_DATES.items() if end])
+    outside = F.col("start").isNotNull() & (F.col("seen").isNull() | F.coalesce(F.col("start") < F.col("first"), F.lit(False))
+                                            | F.coalesce(F.col("start") > F.col("last"), F.lit(False)))
+    return events.join(people, "person_id", "left").groupBy("table_name").agg(
+        F.sum("n").cast("long").alias("row_count"), count(F.col("known").isNull()).alias("unknown_person"),
+        F.when(F.first(ended), count(F.col("end") < F.col("start"))).alias("end_before_start"),
+        count(F.col("start") < F.col("born")).alias("before_birth"), count(F.col("start") > F.col("died")).alias("after_death"),
+        count(outside).alias("outside_observation"))

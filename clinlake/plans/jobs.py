@@ -232,3 +232,17 @@ def care_targeting_job(spark: SparkSession, location: str, table: str = "care_ta
     return sinks.write_table(whatif.care_targeting(flags, spark.table(scores)), table, {
         "cost_at_stake": "Cost of a readmission, summed over the patient's stays and categories",
         "exposure": "The same, weighted by each stay's readmission risk"}, "Patients for care management, by hospital")
+
+
+def omop_era_build(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
+    """Write the OMOP tables ``condition_era`` and ``drug_era`` and return both as one,
+    with the domain of each row."""
+    from clinlake.operators import omop
+    concepts = read_table(spark, location, "concept_lookup")
+    conditions = omop.omop_condition_occurrence(read_table(spark, location, "conditions"), concepts).selectExpr(
+        "person_id", "condition_concept_id AS concept_id", "condition_start_date AS start_date", "condition_end_date AS end_date")
+    drugs = omop.omop_drug_exposure(read_table(spark, location, "medication_requests"), concepts).selectExpr(
+        "person_id", "drug_concept_id AS concept_id", "drug_exposure_start_date AS start_date", "drug_exposure_end_date AS end_date")
+    written = [sinks.write_table(omop.omop_eras(records), f"{prefix}{domain}_era").select(F.lit(domain).alias("domain"), "*")
+               for domain, records in (("condition", conditions), ("drug", drugs))]
+    return written[0].unionByName(written[1])

@@ -472,3 +472,21 @@ def care_targeting_job(spark, location):
     # A fresh score table for these data, whatever an earlier run left in the catalog.
     jobs.readmission_risk_job(spark, location)
     return jobs.care_targeting_job(spark, location)
+
+
+def omop_immunization_exposure(spark, location):
+    feed, concepts = _t(spark, location, "fhir_resources", "concept_lookup")
+    deletes = fhir.fhir_feed_ingest(feed).where("resource_type = 'Immunization' AND method = 'DELETE'")
+    return omop.omop_immunization_exposure(fhir.flatten_immunization(feed, ("received_at",)), deletes, concepts)
+
+
+def omop_era_build(spark, location):
+    return jobs.omop_era_build(spark, location)
+
+
+def omop_plausibility_checks(spark, location):
+    return omop.omop_plausibility_checks(omop.omop_tables(_tables(spark, location, *FLAT_TABLES, "concept_lookup")))
+
+
+def drug_condition_sequence(spark, location):
+    return models.drug_condition_sequence(*_t(spark, location, "medication_requests", "conditions"))

@@ -186,9 +186,10 @@ def flatten_diagnostic_report(feed: DataFrame) -> DataFrame:
         ids.alias("result_ids"), _get("$.status").alias("status"), F.col("_body").alias("raw_json"))
 
 
-def flatten_immunization(feed: DataFrame) -> DataFrame:
+def flatten_immunization(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Immunizations, with the feed columns named in ``keep`` first."""
     return _accepted_puts(feed, "Immunization").select(
-        *_common(), _after("Patient/", "$.patient.reference").alias("patient_id"),
+        *keep, *_common(), _after("Patient/", "$.patient.reference").alias("patient_id"),
         _first_code("$.vaccineCode").alias("vaccine_code"),
         utc_date(_instant("$.occurrenceDateTime")).alias("occurrence_date"),
         _get("$.status").alias("status"), F.col("_body").alias("raw_json"))

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clinlake.functions import global_rank
-from clinlake.operators import penalty, readmission, whatif
+from clinlake.operators import omop, penalty, readmission, whatif
 from clinlake.sources import fhir, sinks
 
 UTC = dt.timezone.utc
@@ -129,3 +129,17 @@ def test_care_targeting_counts_a_stay_once_per_category(spark):
     scores = spark.createDataFrame([("e1", 0.5), ("e2", 0.1), ("e4", 0.9)], "encounter_id string, readmission_risk double")
     got = [tuple(r) for r in whatif.care_targeting(flags, scores).orderBy("rank").collect()]
     assert got == [(1, "p1", 1, 28_300.0, pytest.approx(14_150.0), 1), (1, "p2", 1, 13_500.0, pytest.approx(1_350.0), 2)]
+
+
+def test_immunizations_become_exposures_of_the_latest_version(spark):
+    shot = lambda name, version, code, at: ("Immunization", "PUT", name, json.dumps({
+        "resourceType": "Immunization", "id": name, "meta": {"versionId": str(version)}, "patient": {"reference": "Patient/p"},
+        "vaccineCode": {"coding": [{"code": code}]}, "occurrenceDateTime": "2024-01-02T23:30:00-02:00"}), at)
+    records = [shot("a", 2, " 140 ", 1), shot("a", 2, " 140 ", 2), shot("a", 1, "8", 3), shot("b", 1, "8", 1), shot("c", 1, None, 5),
+               ("Immunization", "DELETE", "b", None, 2), ("Immunization", "DELETE", "c", None, 4)]
+    feed = spark.createDataFrame([(i, 1, kind, method, f"{kind}/{name}", body, day(at)) for i, (kind, method, name, body, at) in enumerate(records)], FEED)
+    concepts = spark.createDataFrame([(7, "CVX", "140"), (8, "SNOMED", "8")], "concept_id long, vocabulary string, source_code string")
+    deletes = fhir.fhir_feed_ingest(feed).where("method = 'DELETE'")
+    rows = omop.omop_immunization_exposure(fhir.flatten_immunization(feed, ("received_at",)), deletes, concepts).collect()
+    got = sorted((r.drug_concept_id, r.drug_source_value or "", r.drug_exposure_start_date) for r in rows)
+    assert got == [(0, "", dt.date(2024, 1, 3)), (7, " 140 ", dt.date(2024, 1, 3))]
