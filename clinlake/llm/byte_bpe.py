@@ -39,30 +39,34 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = RANKS_FILE) -> dict
 def merge_word(word: Column, rank: Callable[[Column], Column]) -> Column:
     """Merge the bytes of a word by rank: its pieces in order, as an array of hex texts.
 
-    The state holds the pieces and, for each, the rank of joining it with the next one;
-    a merge replaces two pieces and refreshes the two ranks beside them. Of equal ranks
-    the leftmost goes first.
+    The state holds the pieces, for each the rank of joining it with the next one, and
+    which piece was merged last. A step refreshes the ranks beside that piece (all of them
+    at first) and merges the pair of lowest rank, of equal ones the leftmost. ``rank``
+    stands in the expression once, since it carries the whole rank map.
     """
-    joined = lambda parts, i: F.when((i >= 1) & (i < F.size(parts)), F.coalesce(rank(F.concat(
-        F.get(parts, i - 1), F.get(parts, i))).cast("int"), F.lit(NO_RANK))).otherwise(NO_RANK)
     single = F.regexp_extract_all(F.hex(F.encode(word, "UTF-8")), F.lit(".."), F.lit(0))
-    state = lambda parts, ranks: F.struct(parts.alias("parts"), ranks.alias("ranks"))
+    state = lambda parts, ranks, last: F.struct(parts.alias("parts"), ranks.alias("ranks"), last.cast("int").alias("last"))
+    rest = lambda array, start: F.slice(array, start, F.size(array))
 
-    def merge(s: Column, i: Column) -> Column:
-        parts = F.concat(F.slice(s["parts"], F.lit(1), i - 1), F.array(F.concat(
-            F.get(s["parts"], i - 1), F.get(s["parts"], i))), F.slice(s["parts"], i + 2, F.size(s["parts"])))
-        beside = lambda p: F.transform(F.sequence(F.greatest(i - 1, F.lit(1)), i), lambda k: joined(p, k))
-        return _let(parts, lambda p: state(p, F.concat(
-            F.slice(s["ranks"], F.lit(1), F.greatest(i - 2, F.lit(0))), beside(p),
-            F.slice(s["ranks"], i + 2, F.size(s["ranks"])))))
+    def refreshed(s: Column) -> Column:
+        low = F.greatest(s["last"] - 1, F.lit(1))
+        high = F.when(s["last"] == 0, F.size(s["parts"])).otherwise(s["last"])
+        fresh = F.transform(F.sequence(low, high), lambda i: F.when(i < F.size(s["parts"]), F.coalesce(rank(F.concat(
+            F.get(s["parts"], i - 1), F.get(s["parts"], i))).cast("int"), F.lit(NO_RANK))).otherwise(NO_RANK))
+        return F.concat(F.slice(s["ranks"], F.lit(1), low - 1), fresh, rest(s["ranks"], high + 1))
+
+    def merge(s: Column, ranks: Column, i: Column) -> Column:
+        pair = F.array(F.concat(F.get(s["parts"], i - 1), F.get(s["parts"], i)))
+        return state(F.concat(F.slice(s["parts"], F.lit(1), i - 1), pair, rest(s["parts"], i + 2)),
+                     F.concat(F.slice(ranks, F.lit(1), i), rest(ranks, i + 2)), i)
 
     def step(s: Column) -> Column:
-        least = F.array_min(s["ranks"])
-        return F.when(least == NO_RANK, s).otherwise(
-            _let(F.array_position(s["ranks"], least).cast("int"), lambda i: merge(s, i)))
+        return F.when(s["last"] < 0, s).otherwise(_let(refreshed(s), lambda ranks: F.when(
+            F.array_min(ranks) == NO_RANK, state(s["parts"], ranks, F.lit(-1))).otherwise(
+                _let(F.array_position(ranks, F.array_min(ranks)).cast("int"), lambda i: merge(s, ranks, i)))))
 
     return _let(single, lambda parts: F.aggregate(
-        parts, state(parts, F.transform(parts, lambda _, i: joined(parts, i + 1))), lambda s, _: step(s), lambda s: s["parts"]))
+        parts, state(parts, F.transform(parts, lambda _: F.lit(0)), F.lit(0)), lambda s, _: step(s), lambda s: s["parts"]))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -79,7 +83,9 @@ def common_words(docs: DataFrame, ranks: dict[str, int], max_docs: int) -> pa.Ta
     rank = literal_table(((piece, str(r)) for piece, r in ranks.items()), spread=1)
     sample = docs.sample(min(1.0, max_docs / max(1, docs.count())), 5)
     words = sample.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count().where("count > 1")
-    return words.select("word", F.transform(merge_word(F.col("word"), rank), lambda p: rank(p).cast("int")).alias("ids")).toArrow()
+    merged = words.select("word", merge_word(F.col("word"), rank).alias("parts")).toArrow()
+    ids = pa.array([[ranks[p] for p in parts] for parts in merged["parts"].to_pylist()], pa.list_(pa.int32()))
+    return pa.table({"word": merged["word"], "ids": ids})
 
 
 def merge_bytes(word: str, ranks: dict[str, int]) -> list[int]:
@@ -134,8 +140,8 @@ def decode(ids: Column, ranks: dict[str, int]) -> Column:
     An id without a piece gives null."""
     by_id = {r: piece for piece, r in ranks.items()}
     pieces = F.split(F.lit(",".join(by_id.get(i, "") for i in range(max(by_id) + 1))), ",")
-    return F.when(~F.exists(ids, lambda i: F.coalesce(F.get(pieces, i), F.lit("")) == ""),
-                  F.unhex(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), "")))
+    return _let(F.transform(ids, lambda i: F.nullif(F.get(pieces, i), F.lit(""))), lambda found: F.when(
+        ~F.exists(found, lambda p: p.isNull()), F.unhex(F.array_join(found, ""))))
 
 
 def token_report(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
