@@ -143,3 +143,19 @@ def test_immunizations_become_exposures_of_the_latest_version(spark):
     rows = omop.omop_immunization_exposure(fhir.flatten_immunization(feed, ("received_at",)), deletes, concepts).collect()
     got = sorted((r.drug_concept_id, r.drug_source_value or "", r.drug_exposure_start_date) for r in rows)
     assert got == [(0, "", dt.date(2024, 1, 3)), (7, " 140 ", dt.date(2024, 1, 3))]
+
+
+def test_procedures_and_text_results_keep_their_values_in_omop(spark):
+    concepts = spark.createDataFrame([(7, "SNOMED", "1"), (8, "LOINC", "1")], "concept_id long, vocabulary string, source_code string")
+    procedures = spark.createDataFrame(
+        [("r1", 1, "p", "9", dt.date(2024, 1, 1)), ("r1", 2, "p", " 1 ", dt.date(2024, 1, 2))],
+        "resource_id string, version_id long, patient_id string, code string, performed_date date")
+    (row,) = omop.omop_procedure_occurrence(procedures, concepts).collect()
+    assert (row.procedure_concept_id, row.procedure_date, row.procedure_source_value) == (7, dt.date(2024, 1, 2), " 1 ")
+    observations = spark.createDataFrame(
+        [("t", 1, "p", "1", None, dt.date(2024, 1, 1)), ("n", 1, "p", "1", 2.5, dt.date(2024, 1, 1))],
+        "resource_id string, version_id long, patient_id string, code string, value double, effective_date date")
+    (row,) = omop.omop_observation(observations, concepts).collect()
+    assert (row.observation_concept_id, row.observation_date, row.observation_source_value) == (8, dt.date(2024, 1, 1), "1")
+    # The first 15 hex digits of the MD5 of "t".
+    assert row.observation_id == int("e358efa489f5806", 16)

@@ -108,3 +108,36 @@ def test_encounter_merge_matches_python(spark, odd):
     def norm(row):
         return tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) and v.tzinfo else v for v in row)
     assert sorted(map(norm, got), key=str) == sorted(map(norm, want), key=str)
+
+
+def test_each_type_is_flattened_into_its_columns(spark):
+    # Made-up resources, one of each type, with an offset that moves the UTC date.
+    import json
+    late = "2024-03-01T23:30:00-02:00"
+    coded = lambda code: {"coding": [{"system": "s", "code": code}, {"code": "second"}]}
+    person = {"subject": {"reference": "Patient/p"}}
+    bodies = {
+        "Condition": {**person, "code": coded("c1"), "onsetDateTime": late, "clinicalStatus": coded("active")},
+        "Procedure": {**person, "code": coded("c2"), "status": "completed", "performedDateTime": late},
+        "MedicationRequest": {**person, "medicationCodeableConcept": coded("m1"), "authoredOn": "2024-03-01", "status": "active",
+                              "dispenseRequest": {"expectedSupplyDuration": {"value": 30}}},
+        "Observation": {**person, "code": coded("o1"), "valueQuantity": {"value": 1.5, "unit": "mg"}, "effectiveDateTime": late, "status": "final"},
+        "DiagnosticReport": {**person, "code": coded("d1"), "issued": late, "status": "final",
+                             "result": [{"reference": "Observation/x"}, {"reference": "Other/y"}, {"reference": "Observation/z"}]},
+        "Immunization": {"patient": {"reference": "Patient/p"}, "vaccineCode": coded("v1"), "occurrenceDateTime": late, "status": "completed"}}
+    rows = [(i, 1, kind, "PUT", f"{kind}/r", json.dumps({"resourceType": kind, "id": "r", "meta": {"versionId": "1"}, **body}), dt.datetime(2024, 4, 1))
+            for i, (kind, body) in enumerate(bodies.items())]
+    feed = spark.createDataFrame(rows, SCHEMAS["fhir_resources"])
+    utc_time, next_day = dt.datetime(2024, 3, 2, 1, 30), dt.date(2024, 3, 2)
+    expected = {
+        "Condition": {"code_system": "s", "code": "c1", "onset": utc_time, "abatement": None, "clinical_status": "active"},
+        "Procedure": {"code": "c2", "status": "completed", "performed_date": next_day},
+        "MedicationRequest": {"medication_code": "m1", "authored_on": dt.date(2024, 3, 1), "days_supply": 30, "status": "active"},
+        "Observation": {"code": "o1", "value": 1.5, "unit": "mg", "value_text": None, "effective_date": next_day, "status": "final"},
+        "DiagnosticReport": {"code": "d1", "issued": utc_time, "result_ids": ["x", "z"], "status": "final"},
+        "Immunization": {"vaccine_code": "v1", "occurrence_date": next_day, "status": "completed"}}
+    for kind, columns in expected.items():
+        (row,) = fhir.FLATTENERS[kind](feed).collect()
+        got = row.asDict()
+        assert (got.pop("resource_id"), got.pop("version_id"), got.pop("patient_id")) == ("r", 1, "p")
+        assert {k: got[k] for k in got if k not in ("record_id", "raw_json")} == columns

@@ -66,7 +66,7 @@ def test_segments_are_a_fixed_point(patient_features):
     means = np.stack([points[seg == s].mean(axis=0) for s in sorted(set(seg))])
     nearest = np.argmin(((points[:, None, :] - means[None, :, :]) ** 2).sum(axis=2), axis=1)
     labels = np.array(sorted(set(seg)))[nearest]
-    assert (labels == seg).mean() > 0.99
+    assert (labels == seg).all()
     visits = [points[seg == s, 2].mean() for s in sorted(set(seg))]
     assert visits == sorted(visits)
 
