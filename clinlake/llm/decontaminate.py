@@ -86,8 +86,10 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, n: int = 10,
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
     """The documents, all columns unchanged, that hold no benchmark window."""
-    return (find_benchmark_text(docs.withColumn("_row", F.struct(*docs.columns)), benchmark, n)
-            .where(F.size("hit_words") == 0).select("_row.*"))
+    found = find_benchmark_text(docs.select(F.struct(*docs.columns).alias("_row"), "text"), benchmark, n)
+    # Filtering a generated column keeps Spark from pushing the search into the filter,
+    # where it would split each text again for every window.
+    return found.select("_row", F.explode(F.array(F.size("hit_words") == 0)).alias("clean")).where("clean").select("_row.*")
 
 
 def contamination_report(spark: SparkSession, location: str) -> DataFrame:
