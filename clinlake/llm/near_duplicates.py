@@ -78,6 +78,40 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return saved(both.mapInArrow(confirmed(percent), "a long, b long"))
 
 
+def listed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (id, found, text): the shingles of each text instead of the text."""
+    for batch in batches:
+        sets = [s.view(np.int64) for s in shingle_sets(batch["text"])]
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["found"], pa.array(sets, pa.list_(pa.int64()))], ["id", "found", "shingles"])
+
+
+def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ids from different groups that can be ``percent`` % similar.
+
+    ``sets`` has id, found (the group) and shingles. Each set is read from its rarest
+    shingle to its most common one. The first that two sets share bounds what they have in
+    common: no more than either set still has from there on. So similar sets meet in a
+    shingle near the start of both, even nearer for the smaller set, and what a crowd of
+    different texts shares stands too far back to pair them. Within a shingle, the largest
+    group is compared with the others only, never with itself."""
+    entries = sets.select("id", "found", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = entries.join(entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
+    rest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), F.desc("shingle")))
+    early = saved(shared.withColumn("rest", rest).where(100 * F.col("rest") >= percent * F.col("size"))
+                  .withColumn("first", (100 + percent) * F.col("rest") >= 2 * percent * F.col("size")).drop("n"))
+    groups = early.groupBy("shingle", "found").agg(F.count("*").alias("n"), F.max("first").alias("first"))
+    mixed = groups.groupBy("shingle").agg(F.max_by("found", "n").alias("largest"), F.count("*").alias("groups"),
+                                          F.max("first").alias("any_first")).where("groups > 1 AND any_first")
+    early = early.join(mixed.select("shingle", "largest"), "shingle").withColumn("inside", F.col("found") == F.col("largest"))
+    small = early.where("first").select("shingle", "inside", F.struct("id", "found", "size", "rest").alias("x"))
+    large = early.select("shingle", F.struct("id", "found", "size", "rest").alias("y"), F.explode(
+        F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("inside"))
+    return small.join(large, ["shingle", "inside"]).where(
+        (F.col("x.found") != F.col("y.found")) & (F.col("x.size") <= F.col("y.size"))
+        & ((100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size")))) \
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` % or more.
 
@@ -91,6 +125,8 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     that it met in any table, which settles large groups with one comparison a document.
     Where a table's bucket still holds different groups, its members are compared with
     its smallest id and with their next ``NEIGHBOURS`` in an order that differs by table.
+    That is every pair of a small bucket. Members of larger ones that hold different groups
+    even then are compared with all that can be similar (``pairs_by_rare_shingles``).
     """
     docs = docs.select("doc_id", "text")
     signed = saved(docs.mapInArrow(signatures, "doc_id long, n_shingles long, set_id string, keys array<long>"))
@@ -104,11 +140,11 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     nearest = met.where("leader <> id").groupBy(F.col("id").alias("b")).agg(F.min("leader").alias("a"))
     first = _confirm(nearest, docs, percent)
 
-    met = met.join(connected_components(first), "id", "left").withColumn("found", F.coalesce("component", "id"))
+    entries, met = met, met.join(connected_components(first), "id", "left").withColumn("found", F.coalesce("component", "id"))
     open_keys = met.groupBy("key").agg(F.min("found").alias("low"), F.max("found").alias("high"),
                                        F.min_by("found", "id").alias("leader_found")).where("low <> high")
     # Buckets beyond some 10,000 members are dealt over several tasks.
-    order = Window.partitionBy("key", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / 10_000))).orderBy(F.xxhash64("key", "id"))
+    order = Window.partitionBy("key", F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("n") / 10_000))).orderBy(F.xxhash64("key", "id"))
     near = met.join(open_keys, "key").select("id", "found", F.array(
         F.struct(F.col("leader").alias("id"), F.col("leader_found").alias("found")),
         *[F.lead(F.struct("id", "found"), k).over(order) for k in range(1, NEIGHBOURS + 1)]).alias("next"))
@@ -118,6 +154,14 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     second = _confirm(pairs.join(nearest, ["a", "b"], "left_anti"), docs, percent)
 
     reached = connected_components(first.union(second))
+    crowds = entries.where(F.col("n") > NEIGHBOURS + 1).join(reached, "id", "left").withColumn("found", F.coalesce("component", "id"))
+    open_keys = crowds.groupBy("key").agg(F.min("found").alias("low"), F.max("found").alias("high")).where("low <> high")
+    members = saved(crowds.join(open_keys, "key", "left_semi").select("id", "found").distinct())
+    if not members.isEmpty():
+        sets = saved(members.join(docs.withColumnRenamed("doc_id", "id"), "id").select("id", "found", "text")
+                     .mapInArrow(listed_sets, "id long, found long, shingles array<long>"))
+        third = _confirm(pairs_by_rare_shingles(sets, percent), docs, percent)
+        reached = connected_components(reached.toDF("a", "b").union(third))
     classes = classes.select("set_id", "id").join(reached, "id", "left") \
         .select("set_id", F.coalesce("component", "id").alias("component"))
     return signed.join(classes, "set_id", "left").select(

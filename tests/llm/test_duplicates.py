@@ -56,6 +56,19 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert kept.columns == documents(spark, texts).columns
 
 
+def test_copies_in_a_crowd_with_one_template_are_found(spark):
+    rng = random.Random(8)
+    word = lambda: f"w{rng.randrange(10 ** 9)}"
+    template = [word() for _ in range(91)]
+    crowd = [template + [word() for _ in range(9)] for _ in range(2000)]
+    copies = [[word(), *t[1:]] for t in crowd[:200]]
+    order = rng.sample(range(2200), 2200)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in zip(order, crowd + copies)], "doc_id long, text string")
+    group = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(docs).collect()}
+    assert all(group[order[k]] == group[order[2000 + k]] for k in range(200))
+    assert len(set(group.values())) == 2000
+
+
 def test_repeated_passages_equal_counting_all_windows(spark, texts):
     words, n = [WORD.findall(t or "") for t in texts], 35
     seen = {}
