@@ -1,10 +1,9 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
 A document is its set of shingles (5 words in a row). Classic banding draws fresh
-minhashes for every hash table. Here ``COLLECTIONS`` small collections of minhashes
-are drawn once, and each pair of them forms the key of one table: 12 collections of 3
-give 66 tables of 6 minhashes each for 36 minhashes instead of 396. Documents that
-meet in a table are candidates; links are confirmed on the full sets.
+minhashes for every hash table. Here a few small collections of minhashes are drawn
+once, and each pair of them forms the key of one table: 12 collections of 3 give 66
+tables of 6 minhashes each for 36 minhashes instead of 396. Documents that meet in a table are candidates; links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -21,7 +20,18 @@ from clinlake.llm.components import connected_components
 from clinlake.llm.words import mix, sequence_hashes, text_slices, word_hashes
 from clinlake.sources.sinks import saved
 
-SHINGLE_WORDS, COLLECTIONS, PER_COLLECTION, NEIGHBOURS = 5, 12, 3, 6
+SHINGLE_WORDS, PER_COLLECTION, NEIGHBOURS = 5, 3, 6
+#: The chance that a pair at the threshold shares no table is kept under this.
+MISSED = 0.00025
+
+
+def collections_for(percent: int) -> int:
+    """How many collections it takes to miss no more than ``MISSED`` of the pairs that are
+    ``percent`` % similar (those with fewer than two equal collections): 12 for 85%."""
+    equal, n = (min(max(percent, 50), 99) / 100) ** PER_COLLECTION, 2
+    while (1 - equal) ** n + n * equal * (1 - equal) ** (n - 1) > MISSED:
+        n += 1
+    return n
 
 
 def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -37,26 +47,28 @@ def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> Iterator[np.ndarray
                 yield sequence_hashes(words[a:b], b - a) if b > a else words[:0]
 
 
-def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def signatures(collections: int):
     """From (doc_id, text): the set's size, its 128-bit fingerprint and a key per collection."""
-    draw = mix(np.arange(1, 2 * COLLECTIONS * PER_COLLECTION + 1, dtype=np.uint64)) | np.uint64(1)
-    flip, times = draw.reshape(2, -1)
-    for batch in batches:
-        sizes, prints, keys = [], [], []
-        for shingles in shingle_sets(batch["text"]):
-            sizes.append(len(shingles))
-            if len(shingles):
-                least = np.min([((part ^ flip) * times).min(0) for part in np.array_split(
-                    shingles[:, None], len(shingles) // 50_000 + 1)], axis=0)
-                keys.append(np.bitwise_xor.reduce(mix(least.reshape(COLLECTIONS, -1) + np.arange(
-                    PER_COLLECTION, dtype=np.uint64)), axis=1).view(np.int64))
-                prints.append(f"{int(shingles.sum()):016x}{int(mix(shingles ^ flip[0]).sum()):016x}")
-            else:
-                keys.append(None)
-                prints.append(None)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.string()), pa.array(keys, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_id", "keys"])
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draw = mix(np.arange(1, 2 * collections * PER_COLLECTION + 1, dtype=np.uint64)) | np.uint64(1)
+        flip, times = draw.reshape(2, -1)
+        for batch in batches:
+            sizes, prints, keys = [], [], []
+            for shingles in shingle_sets(batch["text"]):
+                sizes.append(len(shingles))
+                if len(shingles):
+                    least = np.min([((part ^ flip) * times).min(0) for part in np.array_split(
+                        shingles[:, None], len(shingles) // 50_000 + 1)], axis=0)
+                    keys.append(np.bitwise_xor.reduce(mix(least.reshape(collections, -1) + np.arange(
+                        PER_COLLECTION, dtype=np.uint64)), axis=1).view(np.int64))
+                    prints.append(f"{int(shingles.sum()):016x}{int(mix(shingles ^ flip[0]).sum()):016x}")
+                else:
+                    keys.append(None)
+                    prints.append(None)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.string()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_id", "keys"])
+    return sign
 
 
 def confirmed(percent: int):
@@ -128,12 +140,12 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     That is every pair of a small bucket. Members of larger ones that hold different groups
     even then are compared with all that can be similar (``pairs_by_rare_shingles``).
     """
-    docs = docs.select("doc_id", "text")
-    signed = saved(docs.mapInArrow(signatures, "doc_id long, n_shingles long, set_id string, keys array<long>"))
+    docs, collections = docs.select("doc_id", "text"), collections_for(percent)
+    signed = saved(docs.mapInArrow(signatures(collections), "doc_id long, n_shingles long, set_id string, keys array<long>"))
     classes = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
-    tables = F.array(*[F.xxhash64(F.lit(i * COLLECTIONS + j), F.get("keys", F.lit(i)), F.get("keys", F.lit(j)))
-                       for i, j in combinations(range(COLLECTIONS), 2)])
+    tables = F.array(*[F.xxhash64(F.lit(i * collections + j), F.get("keys", F.lit(i)), F.get("keys", F.lit(j)))
+                       for i, j in combinations(range(collections), 2)])
     entries = classes.select("id", F.explode(tables).alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1")
     met = saved(entries.join(shared, "key"))

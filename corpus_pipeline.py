@@ -20,8 +20,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep one document of each group of near-duplicates, linked from 80% similarity on."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import os
 
 import corpus_pipeline
-from clinlake.llm import chat
+from clinlake.llm import chat, near_duplicates
 
 
 def test_only_maximal_conversations_are_rendered(spark):
@@ -37,3 +37,11 @@ def test_pipeline_keeps_one_clean_copy(spark, scratch_dir):
     kept = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch_dir).collect()}
     assert set(range(40)) | {43} <= set(kept) and not set(kept) & {40, 41, 44, *range(45, 75)}
     assert all(r.round_trip and r.n_tokens == len(r.ids) for r in kept.values())
+
+
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    copy = words[:94] + [f"x{i}" for i in range(10)]  # 90 of 110 shingles in common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [1]
+    assert near_duplicates.collections_for(85) == 12 and near_duplicates.collections_for(80) == 16
