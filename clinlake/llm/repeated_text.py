@@ -100,6 +100,22 @@ def filed_windows(n: int):
     return run
 
 
+def window_hashes(n: int):
+    """From (doc_id, text, starts): a 64-bit hash of the window at each start."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, data, offsets in text_slices(batch["text"]):
+                words, first, *_ = word_hashes(data, offsets)
+                starts = batch["starts"].slice(a, b - a)
+                row = np.repeat(np.arange(b - a), starts.value_lengths().to_numpy())
+                start = starts.flatten().to_numpy()
+                at = first[row] + start
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(a, b - a).take(pa.array(row)), pa.array(start, pa.int32()),
+                     pa.array(span_hashes(words, at, at + n).view(np.int64))], ["doc_id", "start", "hash"])
+    return run
+
+
 def repeated_windows(docs: DataFrame, n: int = 35) -> DataFrame:
     """Where windows of ``n`` words start that occur more than once in all of ``docs``.
 
@@ -110,7 +126,11 @@ def repeated_windows(docs: DataFrame, n: int = 35) -> DataFrame:
     windows = filed.select("around", "doc_id", "begin", "distance", F.posexplode("hashes").alias("k", "hash")) \
         .select("around", "doc_id", "hash", (F.col("begin") + F.col("k")).alias("start"), (F.col("distance") - F.col("k")).alias("distance"))
     same = Window.partitionBy("around", "distance", "hash")
-    return windows.withColumn("n", F.count("*").over(same)).where("n > 1") \
+    likely = windows.withColumn("n", F.count("*").over(same)).where("n > 1") \
+        .groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    # The short hashes of a very common passage's surroundings can clash: count again by long ones.
+    exact = docs.select("doc_id", "text").join(likely, "doc_id").mapInArrow(window_hashes(n), "doc_id long, start int, hash long")
+    return exact.withColumn("n", F.count("*").over(Window.partitionBy("hash"))).where("n > 1") \
         .groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
@@ -143,8 +163,8 @@ def remove_repeated_text(docs: DataFrame, n: int = 35) -> DataFrame:
     Words are separated by ASCII white space and compared as they are. Every copy goes,
     the first included; windows are judged on the input. Reads doc_id (unique) and text.
     Returns doc_id, n_words, n_removed and ``kept_text`` (the other words, joined by a
-    space). Null and blank texts have no words; shorter texts lose none. Two different
-    windows around the same symbol pass for equal with a chance of 1 in 4 billion."""
+    space). Null and blank texts have no words; shorter texts lose none. Windows are equal
+    if their 64-bit hashes are."""
     marked = docs.select("doc_id", "text").join(repeated_windows(docs, n), "doc_id", "left")
     return marked.mapInArrow(cut_windows(n), "doc_id long, n_words long, n_removed long, kept_text string")
 

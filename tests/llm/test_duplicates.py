@@ -4,10 +4,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clinlake.llm import decontaminate, near_duplicates, repeated_text
-from clinlake.llm.words import mix
+from clinlake.llm.words import mix, span_hashes, text_slices, word_hashes
 
 SCHEMA = "doc_id long, text string, words string, n long, component string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -82,6 +83,29 @@ def test_repeated_passages_equal_counting_all_windows(spark, texts):
         assert got[i].kept_text == " ".join(x for j, x in enumerate(w) if j not in gone)
 
 
+def hashed(texts):
+    (_, _, data, offsets), = text_slices(pa.array(texts), 1 << 30)
+    return word_hashes(data, offsets)
+
+
+def test_windows_whose_short_hashes_clash_stay(spark):
+    n, size = 35, 300_000
+    for k in range(20):
+        first_words, passage = hashed([f"a{i}" for i in range(size)])[0], hashed([f"p{k}x{i}" for i in range(n - 1)])[0]
+        words = np.concatenate([first_words[:, None], np.tile(passage, (size, 1))], axis=1).ravel()
+        short = span_hashes(words, np.arange(0, len(words), n), np.arange(n, len(words) + 1, n)) >> np.uint64(32)
+        order = np.argsort(short, kind="stable")
+        for i in np.flatnonzero(short[order][1:] == short[order][:-1]):
+            pair = [" ".join([f"a{j}", *(f"p{k}x{i}" for i in range(n - 1))]) for j in order[i:i + 2]]
+            found, first, *_ = hashed(pair)
+            *_, around = repeated_text.file_windows(found, first, n)
+            if around[0] == around[1]:
+                got = repeated_text.remove_repeated_text(documents(spark, pair)).collect()
+                assert [r.n_removed for r in got] == [0, 0]
+                return
+    raise AssertionError("no clash found")
+
+
 @pytest.mark.parametrize("letters", [1, 2, 4, 500])
 def test_equal_windows_are_filed_alike(letters):
     rng = np.random.default_rng(letters)
