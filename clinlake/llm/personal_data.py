@@ -1,7 +1,8 @@
 """Find personal data: four fixed forms, and identifiers known by their context.
 
 The fixed forms (e-mail and IP addresses, card and phone numbers) are seeds. The two
-words before a seed are a pattern. Patterns and the tokens that follow them form a graph
+words before a seed are a pattern. All words that follow a seed's pattern anywhere are
+candidates, and so are longer tokens with a digit after any two words. Patterns and the tokens that follow them form a graph
 that is scored in turns: a pattern is as good as the share of trusted tokens after it, a
 token as good as its best pattern. Tokens after trusted patterns are identifiers that no
 fixed form describes. Everything runs in Spark SQL functions.
@@ -23,6 +24,9 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+#: Stands for each character of a known span while its surroundings are read.
+HIDDEN = "\x00"
+FILTER_WORDS = 1 << 14
 
 
 def _digits(text: Column) -> Column:
@@ -68,20 +72,62 @@ def trusted_patterns(tokens: DataFrame, turns: int = 3, support: int = 3, trust:
     return patterns.where(F.col("score") >= trust).select("pattern")
 
 
+def _slot(pattern: Column) -> Column:
+    return F.pmod(F.xxhash64(pattern), F.lit(64 * FILTER_WORDS))
+
+
+def words_after(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Words of ``texts`` (doc_id, text) that follow one of ``patterns`` (pattern): doc_id,
+    pattern, token and i, the number of breaks before the word.
+
+    A bit for each pattern's hash, at most ``FILTER_WORDS`` longs, travels with the tasks, so
+    that few other words are joined with the patterns."""
+    slots = patterns.select(_slot(F.col("pattern")).alias("slot")).groupBy(F.expr("slot div 64").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
+    bits = [0] * FILTER_WORDS
+    for r in slots.collect():
+        bits[r["at"]] = r["bits"]
+    table = F.split(F.lit(",".join(map(str, bits))), ",").cast("array<long>")
+    words = F.col("words")
+    pattern = lambda i: F.lower(F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1)))
+    known = lambda slot: F.get(table, F.floor(slot / 64).cast("int")).bitwiseAND(F.call_function(
+        "shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))) != 0
+    places = F.when(F.size(words) > 2, F.filter(F.sequence(F.lit(2), F.greatest(F.size(words) - 1, F.lit(2))), lambda i: known(_slot(pattern(i)))))
+    found = texts.select("doc_id", F.split("text", r"\s+").alias("words")).select("doc_id", F.explode(F.transform(
+        places, lambda i: F.struct(i.alias("i"), pattern(i).alias("pattern"), F.get(words, i).alias("token")))).alias("x"))
+    return found.select("doc_id", "x.*").where("token <> ''").join(patterns, "pattern", "left_semi")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data of each text: doc_id, ``base`` (fixed forms) and ``spans`` (those and
     identifiers known by context, outside them), by kind, then start. Null texts have none."""
     text = F.coalesce("text", F.lit(""))
-    before = lambda s: F.lower(F.regexp_extract(
-        F.substring(text, F.greatest(s["start"] - 60, F.lit(0)) + 1, F.least(s["start"], F.lit(60))), r"(\S+\s+\S+)\s+$", 1))
+    before = lambda s: F.lower(F.regexp_replace(F.regexp_extract(F.substring(
+        text, F.greatest(s["start"] - 60, F.lit(0)) + 1, F.least(s["start"], F.lit(60))), r"(\S+\s+\S+)\s+\S*$", 1), r"\s+", " "))
     tokens = F.filter(spans_where(F.rlike(text, F.lit("[0-9]")), find_spans(text, TOKEN, 4)), lambda s: F.length(s["text"]) >= 6)
-    found = saved(docs.select("doc_id", fixed_personal_data(text).alias("base"), F.transform(
-        tokens, lambda s: F.struct(s.alias("span"), before(s).alias("pattern"))).alias("tokens")))
-    tokens = found.where(F.size("tokens") > 0).select("doc_id", "base", F.explode("tokens").alias("t")).select(
-        "doc_id", "t.span", "t.pattern", F.col("t.span.text").alias("token"),
-        (~overlaps_none(F.col("t.span"), F.col("base"))).alias("seed")).where("pattern <> ''")
-    new = tokens.where("NOT seed").join(trusted_patterns(tokens), "pattern", "left_semi") \
-        .groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("new"))
+    placed = lambda spans: F.transform(spans, lambda s: F.struct(s.alias("span"), before(s).alias("pattern")))
+    found = saved(docs.select("doc_id", text.alias("text"), fixed_personal_data(text).alias("base"), tokens.alias("tokens")).select(
+        "doc_id", "base", placed(F.col("base")).alias("seeds"),
+        placed(F.filter("tokens", lambda s: overlaps_none(s, F.col("base")))).alias("tokens")))
+    listed = lambda name: found.select("doc_id", F.explode(name).alias("t")).select(
+        "doc_id", "t.span", "t.pattern", F.col("t.span.text").alias("token")).where("pattern <> ''")
+    seeds, tokens = listed("seeds"), listed("tokens")
+    known = saved(seeds.select("pattern").distinct())
+
+    hide = lambda t, s: F.overlay(t, F.repeat(F.lit(HIDDEN), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"])
+    others = docs.select("doc_id", F.aggregate(fixed_personal_data(text), text, hide).alias("text"))
+    after = words_after(others, known).where(~F.contains("token", F.lit(HIDDEN)))
+    trusted = saved(trusted_patterns(seeds.select("pattern", "token", F.lit(True).alias("seed")).union(
+        tokens.union(after.select("doc_id", F.lit(None).alias("span"), "pattern", "token")).select("pattern", "token", F.lit(False)))))
+
+    places = words_after(others, trusted.join(known, "pattern", "left_semi")).where(~F.contains("token", F.lit(HIDDEN)))
+    start = F.length("text") - F.length(F.element_at(F.split("text", r"\s+", F.col("i") + 1), -1))
+    words = places.groupBy("doc_id").agg(F.collect_list("i").alias("places")).join(others, "doc_id").select(
+        "doc_id", "text", F.explode("places").alias("i")).select("doc_id", "text", "i", start.alias("start"))
+    words = words.select("doc_id", F.get(F.split("text", r"\s+"), F.col("i")).alias("token"), "start").select("doc_id", F.struct(
+        "start", (F.col("start") + F.length("token")).alias("end"), F.lit(4).alias("kind"), F.col("token").alias("text")).alias("span"))
+    new = tokens.join(trusted, "pattern", "left_semi").select("doc_id", "span").union(words) \
+        .groupBy("doc_id").agg(F.sort_array(F.collect_set("span")).alias("new"))
     return found.join(new, "doc_id", "left").select(
         "doc_id", "base", F.concat("base", F.coalesce("new", F.array().cast(SPAN))).alias("spans"))
 
