@@ -134,10 +134,12 @@ def language_samples(labelled: DataFrame, max_chars: int = 20_000, max_docs: int
     """Sample text of each language of ``labelled`` (text, lang), in order of language.
 
     A language's sample is up to ``max_chars`` characters from ``max_docs`` random texts,
-    of which no one gives more than a twentieth; the model is fitted on nothing else."""
-    texts = labelled.where("lang IS NOT NULL AND length(trim(text)) > 0").select("lang", "text", F.xxhash64("text").alias("hash"))
-    texts = texts.withColumn("k", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("k") <= max_docs)
-    rows = texts.select("lang", F.substring("text", 1, max_chars // 20).alias("text")).distinct().collect()
+    all different, of which no one gives more than a twentieth; the model is fitted on nothing else."""
+    texts = labelled.where("lang IS NOT NULL AND length(trim(text)) > 0").select("lang", F.substring("text", 1, max_chars // 20).alias("text")) \
+        .withColumn("hash", F.xxhash64("text"))
+    chosen = texts.select("lang", "hash").distinct().withColumn(
+        "k", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("k") <= max_docs)
+    rows = texts.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "k").agg(F.min("text").alias("text")).collect()
     joined: dict[str, str] = {}
     for r in sorted(rows):
         joined[r["lang"]] = joined.get(r["lang"], "") + letters(r["text"])

@@ -52,6 +52,15 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language.predict_language(docs, ()).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_a_language_sample(spark):
+    texts = spark.createDataFrame([(f"{i:02} " + sentence("xx", 400), "xx") for i in range(60)], "text string, lang string")
+    order = [r.text for r in texts.orderBy(F.xxhash64(F.substring("text", 1, 1000))).collect()]
+    first = spark.createDataFrame([(order[0], "xx")] * 150, "text string, lang string")
+    (_, sample), = language.language_samples(texts.union(first))
+    assert len(sample) == 20_000
+    assert sample.startswith("".join(language.letters(t[:1000]) for t in order[:19]))
+
+
 def test_quality_on_held_out_texts(spark):
     junk = lambda: rng.choice([lambda t: t.upper().replace(" ", "!! "), lambda t: " ".join([t.split()[0]] * 50), lambda t: t.replace(" ", " | ### ")])
     rows = [(i, sentence("xx", rng.randint(5, 80)), i % 3 > 0) for i in range(450)]
