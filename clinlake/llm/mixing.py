@@ -19,6 +19,8 @@ from clinlake.sources.sinks import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANGE_ROWS = 50_000
+#: Up to so many sources, their budgets are sent to all tasks, so large sources stay spread.
+FEW_SOURCES = 100_000
 #: How much likelier a document is drawn by its quality label (1, 0); others weigh 1.
 QUALITY_WEIGHTS = {1: 2.0, 0: 0.5}
 
@@ -76,20 +78,21 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, weights: Sequenc
     passes = F.coalesce(F.floor(F.try_divide("target", F.col("source_size").cast("double"))), F.lit(0))
     targets = saved(targets.withColumn("passes", passes).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")))
     same_source = F.col("of").eqNullSafe(F.col("source"))
+    per_source = F.broadcast if targets.count() <= FEW_SOURCES else lambda table: table
 
     ranges, taken = drawn.count() // RANGE_ROWS + 1, drawn.where("false").select("of", "doc_id", "size")
     for last in (False, False, True):
         spent = taken.groupBy(F.col("of").alias("in")).agg(F.sum("size").alias("spent"))
         left = targets.join(spent, F.col("source").eqNullSafe(F.col("in")), "left").select(
             "source", (F.col("rest") - F.coalesce("spent", F.lit(0))).alias("left"))
-        others = drawn.join(taken.select("doc_id"), "doc_id", "left_anti").join(left, same_source).drop("source")
+        others = drawn.join(taken.select("doc_id"), "doc_id", "left_anti").join(per_source(left), same_source).drop("source")
         if last:
             nearest = F.min_by(F.struct("doc_id", "size"), F.struct(F.abs(F.col("size") - F.col("left")), "key", "doc_id"))
             more = others.where("size < 2 * left").groupBy("of").agg(nearest.alias("x")).select("of", "x.*")
         else:
             more = within_budget(others.where("size <= left"), ranges)
         taken = saved(taken.union(more))
-    return drawn.join(taken.select("doc_id", F.lit(1).alias("more")), "doc_id", "left").join(targets, same_source).select(
+    return drawn.join(taken.select("doc_id", F.lit(1).alias("more")), "doc_id", "left").join(per_source(targets), same_source).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * (F.col("passes") + F.coalesce("more", F.lit(0)))).cast("long").alias("taken"))
 
