@@ -273,3 +273,29 @@ def omop_plausibility_checks(tables: dict[str, DataFrame]) -> DataFrame:
         F.when(F.first(ended), count(F.col("end") < F.col("start"))).alias("end_before_start"),
         count(F.col("start") < F.col("born")).alias("before_birth"), count(F.col("start") > F.col("died")).alias("after_death"),
         count(outside).alias("outside_observation"))
+
+
+def query_omop(tables: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Answer a SQL text that names OMOP tables, straight from the flat tables.
+
+    All nine can be named as if they were written; Spark computes only what the text needs.
+    The names stand for these tables while the text is analysed and are free again after."""
+    spark, made = tables["patients"].sparkSession, []
+    try:
+        for name, table in omop_tables(tables).items():
+            table.createTempView(name)
+            made.append(name)
+        return spark.sql(sql)
+    finally:
+        for name in made:
+            spark.catalog.dropTempView(name)
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Compare two versions of a table with a unique ``key``: rows now, added, removed and
+    changed. A value that appears or vanishes is a change."""
+    side = lambda table, name: table.select(F.col(key).alias("key"), F.struct(*[c for c in before.columns if c != key]).alias(name))
+    both = side(before, "old").join(side(after, "new"), "key", "full")
+    old, new = F.col("old").isNotNull(), F.col("new").isNotNull()
+    return both.agg(F.count_if(new).alias("row_count"), F.count_if(new & ~old).alias("added"), F.count_if(old & ~new).alias("removed"),
+                    F.count_if(old & new & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"))

@@ -246,3 +246,55 @@ def omop_era_build(spark: SparkSession, location: str, prefix: str = "") -> Data
     written = [sinks.write_table(omop.omop_eras(records), f"{prefix}{domain}_era").select(F.lit(domain).alias("domain"), "*")
                for domain, records in (("condition", conditions), ("drug", drugs))]
     return written[0].unionByName(written[1])
+
+
+def omop_refresh_job(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
+    """Write the nine OMOP tables as they are after the changes in the raw feed.
+
+    The feed is parsed once for all six resource types. Since each resource's winner follows
+    from the flat tables and the whole feed, applying the same feed again changes nothing.
+    Returns, per table, its rows and how many were added, removed and changed by the feed."""
+    from clinlake.sources import changes, fhir
+    from clinlake.sources.tables import FLAT_TABLES
+    tables = {n: read_table(spark, location, n) for n in (*FLAT_TABLES, "concept_lookup")}
+    feed = fhir.validate_feed(read_table(spark, location, "fhir_resources")).where("reason IS NULL").persist()
+    before, after = omop.omop_tables(tables), omop.omop_tables(changes.apply_feed_to_all(tables, feed))
+    counts = []
+    for name in OMOP_TABLES:
+        written = sinks.write_table(after[name], f"{prefix}{name}", table_comment=f"OMOP CDM 5.4 {name[5:]} table")
+        counts.append(omop.table_changes(before[name], written, written.columns[0]).select(F.lit(name).alias("table_name"), "*"))
+    feed.unpersist()
+    return reduce(DataFrame.unionByName, counts)
+
+
+def omop_cohort_build(spark: SparkSession, location: str, table: str = "cohort") -> DataFrame:
+    """Write the OMOP cohort table of newly diagnosed patients in the readmission categories."""
+    from clinlake.operators import cohorts
+    enc, cond, pat = (read_table(spark, location, n) for n in ("encounters", "conditions", "patients"))
+    members = cohorts.omop_cohorts(cond, omop.omop_observation_period(enc), omop.omop_death(pat))
+    return sinks.write_table(members, table, {"cohort_definition_id": "Readmission category, from 1 in report order"},
+                             "Patients newly diagnosed after a year of observation")
+
+
+def omop_characterization_job(spark: SparkSession, location: str, table: str = "omop_characterization") -> DataFrame:
+    """Write the results table that data browsers read: counts over all nine OMOP tables."""
+    from clinlake.operators import characterization
+    from clinlake.sources.tables import FLAT_TABLES
+    tables = omop.omop_tables({n: read_table(spark, location, n) for n in (*FLAT_TABLES, "concept_lookup")})
+    return sinks.write_table(characterization.omop_characterization(tables), table, {
+        "analysis_id": "What is counted, and by what", "stratum_1": "The concept, or the one grouping"}, "Counts over the OMOP tables")
+
+
+def risk_adjusted_err_job(spark: SparkSession, location: str, table: str = "risk_adjusted_err") -> DataFrame:
+    """Write each hospital's excess readmission ratio against its own patients' risk.
+
+    The model's input is written first, as fitting reads it many times."""
+    from clinlake.constants import ACUTE_CLASSES
+    from clinlake.operators import models, risk_adjustment
+    enc, cond, pat = (read_table(spark, location, n) for n in ("encounters", "conditions", "patients"))
+    features = models.readmission_features(enc, cond, pat, classes=ACUTE_CLASSES)
+    admissions = sinks.write_table(risk_adjustment.risk_adjusted_inputs(
+        readmission.condition_readmission_flags(enc, cond), features), f"{table}_admissions")
+    return sinks.write_table(risk_adjustment.risk_adjusted_err(admissions), table, {
+        "expected_readmissions": "Sum of the patients' readmission probabilities", "err": "Readmitted / expected"},
+        "Risk-adjusted excess readmission ratio per hospital and category")

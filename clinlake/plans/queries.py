@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import models, omop, penalty, population, quality, readmission, whatif
+from clinlake.operators import (
+    cohorts, episodes, models, omop, penalty, population, quality, readmission, risk_adjustment, treatment, whatif)
 from clinlake.plans import jobs
 from clinlake.sources import fhir
 from clinlake.sources.sinks import saved
@@ -490,3 +491,62 @@ def omop_plausibility_checks(spark, location):
 
 def drug_condition_sequence(spark, location):
     return models.drug_condition_sequence(*_t(spark, location, "medication_requests", "conditions"))
+
+
+# Deaths within 30 days of a visit, by type and year of the visit.
+MORTALITY_SQL = """
+SELECT visit_concept_id, year(visit_start_date) AS visit_year, count(*) AS visits, count(DISTINCT v.person_id) AS persons,
+       count_if(death_date BETWEEN visit_start_date AND visit_start_date + INTERVAL 30 DAYS) AS deaths_30d,
+       100.0D * count_if(death_date BETWEEN visit_start_date AND visit_start_date + INTERVAL 30 DAYS) / count(*) AS mortality_pct
+FROM omop_visit_occurrence v LEFT JOIN omop_death d ON v.person_id = d.person_id
+GROUP BY visit_concept_id, year(visit_start_date)
+"""
+
+
+def omop_sql_mortality(spark, location):
+    return omop.query_omop(_tables(spark, location, *FLAT_TABLES, "concept_lookup"), MORTALITY_SQL)
+
+
+def omop_refresh_job(spark, location):
+    return jobs.omop_refresh_job(spark, location)
+
+
+def omop_characterization_job(spark, location):
+    return jobs.omop_characterization_job(spark, location)
+
+
+def omop_cohort_build(spark, location):
+    return jobs.omop_cohort_build(spark, location)
+
+
+def risk_adjusted_err_job(spark, location):
+    return jobs.risk_adjusted_err_job(spark, location)
+
+
+def cohort_survival(spark, location):
+    enc, cond, pat = _t(spark, location, "encounters", "conditions", "patients")
+    deaths = omop.omop_death(pat)
+    return cohorts.cohort_survival(cohorts.omop_cohorts(cond, omop.omop_observation_period(enc), deaths), deaths)
+
+
+def condition_incidence(spark, location):
+    cond, enc = _t(spark, location, "conditions", "encounters")
+    return cohorts.condition_incidence(cond, omop.omop_observation_period(enc))
+
+
+def acute_episode_readmissions(spark, location):
+    return episodes.acute_episode_readmissions(*_t(spark, location, "encounters"))
+
+
+def readmission_model_monitor(spark, location):
+    features = _readmission_features(spark, location)
+    return risk_adjustment.score_monitor(models.stand_in_readmission_risk(features), features, *_t(spark, location, "encounters"))
+
+
+def medication_adherence(spark, location):
+    meds, enc = _t(spark, location, "medication_requests", "encounters")
+    return treatment.medication_adherence(meds, omop.omop_observation_period(enc))
+
+
+def discharge_lab_snapshot(spark, location):
+    return treatment.discharge_lab_snapshot(*_t(spark, location, "encounters", "observations"))

@@ -112,11 +112,11 @@ def _first_code(path: str) -> Column:
     return _get(f"{path}.coding[0].code")
 
 
-def flatten_patient(feed: DataFrame) -> DataFrame:
+def flatten_patient(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     text = _get("$.birthDate")
     full = text.rlike(r"^\d{4}-\d{2}-\d{2}$")
     return _accepted_puts(feed, "Patient").select(
-        *_common(), _get("$.gender").alias("gender"), text.alias("birth_date_text"),
+        *keep, *_common(), _get("$.gender").alias("gender"), text.alias("birth_date_text"),
         F.when(full, F.expr("try_to_date(try_variant_get(_doc, '$.birthDate', 'string'), 'yyyy-MM-dd')"))
         .alias("birth_date"),
         _instant("$.deceasedDateTime").alias("deceased_at"),
@@ -139,24 +139,24 @@ def flatten_encounter(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
              "class_code", "status", "period_start", "period_end", "raw_json", *keep)
 
 
-def flatten_condition(feed: DataFrame) -> DataFrame:
+def flatten_condition(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return _accepted_puts(feed, "Condition").select(
-        *_common(), _after("Patient/", "$.subject.reference").alias("patient_id"),
+        *keep, *_common(), _after("Patient/", "$.subject.reference").alias("patient_id"),
         _get("$.code.coding[0].system").alias("code_system"), _first_code("$.code").alias("code"),
         _instant("$.onsetDateTime").alias("onset"), _instant("$.abatementDateTime").alias("abatement"),
         _first_code("$.clinicalStatus").alias("clinical_status"), F.col("_body").alias("raw_json"))
 
 
-def flatten_procedure(feed: DataFrame) -> DataFrame:
+def flatten_procedure(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return _accepted_puts(feed, "Procedure").select(
-        *_common(), _after("Patient/", "$.subject.reference").alias("patient_id"),
+        *keep, *_common(), _after("Patient/", "$.subject.reference").alias("patient_id"),
         _first_code("$.code").alias("code"), _get("$.status").alias("status"),
         utc_date(_instant("$.performedDateTime")).alias("performed_date"), F.col("_body").alias("raw_json"))
 
 
-def flatten_medication_request(feed: DataFrame) -> DataFrame:
+def flatten_medication_request(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return _accepted_puts(feed, "MedicationRequest").select(
-        *_common(), _after("Patient/", "$.subject.reference").alias("patient_id"),
+        *keep, *_common(), _after("Patient/", "$.subject.reference").alias("patient_id"),
         _first_code("$.medicationCodeableConcept").alias("medication_code"),
         F.expr("try_to_date(substring(try_variant_get(_doc, '$.authoredOn', 'string'), 1, 10), 'yyyy-MM-dd')")
         .alias("authored_on"),
@@ -164,9 +164,9 @@ def flatten_medication_request(feed: DataFrame) -> DataFrame:
         _get("$.status").alias("status"), F.col("_body").alias("raw_json"))
 
 
-def flatten_observation(feed: DataFrame) -> DataFrame:
+def flatten_observation(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return _accepted_puts(feed, "Observation").select(
-        *_common(), _after("Patient/", "$.subject.reference").alias("patient_id"),
+        *keep, *_common(), _after("Patient/", "$.subject.reference").alias("patient_id"),
         _first_code("$.code").alias("code"), _get("$.valueQuantity.value", "double").alias("value"),
         _get("$.valueQuantity.unit").alias("unit"), _get("$.valueString").alias("value_text"),
         utc_date(_instant("$.effectiveDateTime")).alias("effective_date"),
