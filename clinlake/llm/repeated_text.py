@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from clinlake.llm.words import BASE, mix, sequence_hashes, span_hashes, text_slices, word_hashes
 
 LONGEST_RUN, LONGEST_SYMBOL, PAIR_ROUNDS = 3, 4, 2
+#: Of a window's hash, so much is kept; windows are equal if the 64-bit hash of the words
+#: around their symbol is the same, too.
+HASH_BYTES = 7
 #: Words at either end of a window whose symbols can depend on the text outside it: those
 #: of a run, then for each round of pairs those of the longest symbol before it.
 MARGIN = LONGEST_RUN + LONGEST_RUN + LONGEST_SYMBOL * (PAIR_ROUNDS - 1)
@@ -89,48 +92,31 @@ def filed_windows(n: int):
                 words, first, *_ = word_hashes(data, offsets)
                 begin, count, distance, around = file_windows(words, first, n)
                 row = np.searchsorted(first, begin, "right") - 1
-                hashes = (sequence_hashes(words, n) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                hashes = sequence_hashes(words, n).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
                 ends = np.concatenate([[0], np.cumsum(count)])
                 which = np.arange(ends[-1]) - np.repeat(ends[:-1] - begin, count)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(around.view(np.int64)), batch["doc_id"].slice(a, b - a).take(pa.array(row)),
                     pa.array((begin - first[row]).astype(np.int32)), pa.array(distance.astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[which]))],
+                    pa.Array.from_buffers(pa.binary(), len(begin), [
+                        None, pa.py_buffer((ends * HASH_BYTES).astype(np.int32)), pa.py_buffer(hashes[which].tobytes())])],
                     ["around", "doc_id", "begin", "distance", "hashes"])
     return run
 
 
-def window_hashes(n: int):
-    """From (doc_id, text, starts): a 64-bit hash of the window at each start."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b, data, offsets in text_slices(batch["text"]):
-                words, first, *_ = word_hashes(data, offsets)
-                starts = batch["starts"].slice(a, b - a)
-                row = np.repeat(np.arange(b - a), starts.value_lengths().to_numpy())
-                start = starts.flatten().to_numpy()
-                at = first[row] + start
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(a, b - a).take(pa.array(row)), pa.array(start, pa.int32()),
-                     pa.array(span_hashes(words, at, at + n).view(np.int64))], ["doc_id", "start", "hash"])
-    return run
-
-
 def repeated_windows(docs: DataFrame, n: int = 35) -> DataFrame:
     """Where windows of ``n`` words start that occur more than once in all of ``docs``.
 
     Returns doc_id and ``starts``, the 0-based first words, for documents that have any."""
     filed = docs.select("doc_id", "text").mapInArrow(
-        filed_windows(n), "around long, doc_id long, begin int, distance int, hashes array<int>")
+        filed_windows(n), "around long, doc_id long, begin int, distance int, hashes binary")
     filed = filed.withColumn("n", F.count("*").over(Window.partitionBy("around"))).where("n > 1")
-    windows = filed.select("around", "doc_id", "begin", "distance", F.posexplode("hashes").alias("k", "hash")) \
+    places = F.sequence(F.lit(0), (F.octet_length("hashes") / HASH_BYTES).cast("int") - 1)
+    windows = filed.select("around", "doc_id", "begin", "distance", F.posexplode(F.transform(
+        places, lambda k: F.substring("hashes", k * HASH_BYTES + 1, F.lit(HASH_BYTES)))).alias("k", "hash")) \
         .select("around", "doc_id", "hash", (F.col("begin") + F.col("k")).alias("start"), (F.col("distance") - F.col("k")).alias("distance"))
     same = Window.partitionBy("around", "distance", "hash")
-    likely = windows.withColumn("n", F.count("*").over(same)).where("n > 1") \
-        .groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    # The short hashes of a very common passage's surroundings can clash: count again by long ones.
-    exact = docs.select("doc_id", "text").join(likely, "doc_id").mapInArrow(window_hashes(n), "doc_id long, start int, hash long")
-    return exact.withColumn("n", F.count("*").over(Window.partitionBy("hash"))).where("n > 1") \
+    return windows.withColumn("n", F.count("*").over(same)).where("n > 1") \
         .groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
@@ -164,7 +150,7 @@ def remove_repeated_text(docs: DataFrame, n: int = 35) -> DataFrame:
     the first included; windows are judged on the input. Reads doc_id (unique) and text.
     Returns doc_id, n_words, n_removed and ``kept_text`` (the other words, joined by a
     space). Null and blank texts have no words; shorter texts lose none. Windows are equal
-    if their 64-bit hashes are."""
+    if a 56-bit hash of them and a 64-bit one of their inner words are."""
     marked = docs.select("doc_id", "text").join(repeated_windows(docs, n), "doc_id", "left")
     return marked.mapInArrow(cut_windows(n), "doc_id long, n_words long, n_removed long, kept_text string")
 
