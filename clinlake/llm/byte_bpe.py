@@ -83,8 +83,10 @@ def common_words(docs: DataFrame, ranks: dict[str, int], max_docs: int) -> pa.Ta
     rank = literal_table(((piece, str(r)) for piece, r in ranks.items()), spread=1)
     sample = docs.sample(min(1.0, max_docs / max(1, docs.count())), 5)
     words = sample.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count().where("count > 1")
-    merged = words.select("word", merge_word(F.col("word"), rank).alias("parts")).toArrow()
-    ids = pa.array([[ranks[p] for p in parts] for parts in merged["parts"].to_pylist()], pa.list_(pa.int32()))
+    merged = words.select("word", merge_word(F.col("word"), rank).alias("parts")).toArrow().combine_chunks()
+    parts = pa.concat_arrays(merged["parts"].chunks or [pa.array([], pa.list_(pa.string()))])
+    at = pc.index_in(parts.flatten(), value_set=pa.array(ranks.keys(), pa.string()))
+    ids = pa.ListArray.from_arrays(parts.offsets, pa.array(ranks.values(), pa.int32()).take(at))
     return pa.table({"word": merged["word"], "ids": ids})
 
 
@@ -127,7 +129,10 @@ def encode(docs: DataFrame, ranks: dict[str, int], max_docs: int = 10_000) -> Da
     """Add ``ids`` to ``docs``: the token ids of ``text``, without special tokens.
 
     Null and empty texts have no ids; a column ``ids`` or ``words`` is replaced. The words
-    of some ``max_docs`` documents are merged ahead; their number changes the speed only."""
+    of some ``max_docs`` documents are merged ahead; their number changes the speed only.
+    Sets ``spark.sql.maxPlanStringLength`` of the session."""
+    # Spark keeps the text of each plan on the driver, and these hold the whole rank map.
+    docs.sparkSession.conf.set("spark.sql.maxPlanStringLength", 100_000)
     common = common_words(docs, ranks, max_docs)
     docs = docs.drop("ids", "words")
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema)
