@@ -1,13 +1,18 @@
-"""A table of text keys and values as one literal, for use inside SQL expressions."""
+"""Look-ups that travel with the tasks: a literal table of texts, and a bit table of ids."""
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Bits of the table that ``rows_near`` sends to the tasks: 2 MB.
+ID_BITS = 1 << 24
+
 BUCKET, ENTRY, VALUE = "\x1c", "\x1e", "\x1f"
 
 
@@ -41,3 +46,24 @@ def literal_table(entries: Iterable[tuple[str, str]], spread: int = 4) -> Callab
         return F.when(F.contains(bucket, probe), text_between(bucket, probe, ENTRY))
 
     return find
+
+
+def rows_near(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` can be among ``ids`` (one column), ahead of a join with them.
+
+    Wide rows without a partner then stay out of the join's shuffle. One bit for each id's
+    hash travels with the tasks, ``ID_BITS`` in all however many ids there are. Rows that
+    share a bit with an id pass too: a tenth of the others at 1.7 million ids, nearly all
+    from 50 million on. The join drops them.
+    """
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(ID_BITS))
+    words = ids.select(slot(ids.columns[0]).alias("slot")).groupBy(F.expr("slot div 64").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(ID_BITS // 64, np.int64)
+    bits[words["at"].to_numpy()] = words["bits"].to_numpy()
+
+    @F.pandas_udf("boolean")
+    def known(slots: pd.Series) -> pd.Series:
+        return pd.Series(bits[slots // 64] >> (slots % 64).to_numpy() & 1 == 1)
+
+    return rows.where(known(slot(key)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm.components import connected_components
+from clinlake.llm.lookup import rows_near
 from clinlake.llm.words import mix, sequence_hashes, text_slices, word_hashes
 from clinlake.sources.sinks import saved
 
@@ -85,6 +86,8 @@ def confirmed(percent: int):
 
 def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Attach both texts to the pairs of ids and keep the similar ones."""
+    pairs = saved(pairs)
+    docs = rows_near(docs, "doc_id", pairs.select(F.explode(F.array("a", "b"))))
     texts = [docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
     both = pairs.join(texts[0], "a").join(texts[1], "b").select("a", "b", "text_a", "text_b")
     return saved(both.mapInArrow(confirmed(percent), "a long, b long"))
@@ -170,7 +173,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     open_keys = crowds.groupBy("key").agg(F.min("found").alias("low"), F.max("found").alias("high")).where("low <> high")
     members = saved(crowds.join(open_keys, "key", "left_semi").select("id", "found").distinct())
     if not members.isEmpty():
-        sets = saved(members.join(docs.withColumnRenamed("doc_id", "id"), "id").select("id", "found", "text")
+        sets = saved(members.join(rows_near(docs, "doc_id", members.select("id")).withColumnRenamed("doc_id", "id"), "id").select("id", "found", "text")
                      .mapInArrow(listed_sets, "id long, found long, shingles array<long>"))
         third = _confirm(pairs_by_rare_shingles(sets, percent), docs, percent)
         reached = connected_components(reached.toDF("a", "b").union(third))
