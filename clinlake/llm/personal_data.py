@@ -76,9 +76,9 @@ def _slot(pattern: Column) -> Column:
     return F.pmod(F.xxhash64(pattern), F.lit(64 * FILTER_WORDS))
 
 
-def words_after(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+def words_after(texts: DataFrame, patterns: DataFrame, placed: bool = False) -> DataFrame:
     """Words of ``texts`` (doc_id, text) that follow one of ``patterns`` (pattern): doc_id,
-    pattern, token and i, the number of breaks before the word.
+    pattern, token and, if ``placed``, the word's start in the text.
 
     A bit for each pattern's hash, at most ``FILTER_WORDS`` longs, travels with the tasks, so
     that few other words are joined with the patterns."""
@@ -93,8 +93,10 @@ def words_after(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     known = lambda slot: F.get(table, F.floor(slot / 64).cast("int")).bitwiseAND(F.call_function(
         "shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))) != 0
     places = F.when(F.size(words) > 2, F.filter(F.sequence(F.lit(2), F.greatest(F.size(words) - 1, F.lit(2))), lambda i: known(_slot(pattern(i)))))
-    found = texts.select("doc_id", F.split("text", r"\s+").alias("words")).select("doc_id", F.explode(F.transform(
-        places, lambda i: F.struct(i.alias("i"), pattern(i).alias("pattern"), F.get(words, i).alias("token")))).alias("x"))
+    start = lambda i: F.length("text") - F.length(F.element_at(F.split("text", r"\s+", i + 1), -1))
+    found = texts.select("doc_id", "text", F.split("text", r"\s+").alias("words")).select("doc_id", F.explode(F.transform(
+        places, lambda i: F.struct(pattern(i).alias("pattern"), F.get(words, i).alias("token"),
+                                   *[start(i).alias("start")] * placed))).alias("x"))
     return found.select("doc_id", "x.*").where("token <> ''").join(patterns, "pattern", "left_semi")
 
 
@@ -120,12 +122,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     trusted = saved(trusted_patterns(seeds.select("pattern", "token", F.lit(True).alias("seed")).union(
         tokens.union(after.select("doc_id", F.lit(None).alias("span"), "pattern", "token")).select("pattern", "token", F.lit(False)))))
 
-    places = words_after(others, trusted.join(known, "pattern", "left_semi")).where(~F.contains("token", F.lit(HIDDEN)))
-    start = F.length("text") - F.length(F.element_at(F.split("text", r"\s+", F.col("i") + 1), -1))
-    words = places.groupBy("doc_id").agg(F.collect_list("i").alias("places")).join(others, "doc_id").select(
-        "doc_id", "text", F.explode("places").alias("i")).select("doc_id", "text", "i", start.alias("start"))
-    words = words.select("doc_id", F.get(F.split("text", r"\s+"), F.col("i")).alias("token"), "start").select("doc_id", F.struct(
-        "start", (F.col("start") + F.length("token")).alias("end"), F.lit(4).alias("kind"), F.col("token").alias("text")).alias("span"))
+    words = words_after(others, trusted.join(known, "pattern", "left_semi"), placed=True).where(~F.contains("token", F.lit(HIDDEN))) \
+        .select("doc_id", F.struct("start", (F.col("start") + F.length("token")).alias("end"), F.lit(4).alias("kind"),
+                                   F.col("token").alias("text")).alias("span"))
     new = tokens.join(trusted, "pattern", "left_semi").select("doc_id", "span").union(words) \
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("span")).alias("new"))
     return found.join(new, "doc_id", "left").select(
