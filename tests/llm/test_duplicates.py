@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from clinlake.llm import decontaminate, near_duplicates, repeated_text
+from clinlake.llm.lookup import rows_near
 from clinlake.llm.words import mix, span_hashes, text_slices, word_hashes
 
 SCHEMA = "doc_id long, text string, words string, n long, component string"
@@ -57,6 +58,20 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert kept.columns == documents(spark, texts).columns
 
 
+def test_rows_near_keeps_every_listed_id_and_few_others(spark):
+    rows = spark.range(-3000, 3000).withColumnRenamed("id", "doc_id")
+    listed = spark.range(-3000, 3000, 7)
+    kept = {r.doc_id for r in rows_near(rows, "doc_id", listed).collect()}
+    assert kept >= set(range(-3000, 3000, 7)) and len(kept) < 1000
+    assert rows_near(rows, "doc_id", listed.where("id > 5000")).isEmpty()
+
+
+def test_near_duplicates_of_no_documents_or_no_partners(spark):
+    assert near_duplicates.near_duplicate_components(documents(spark, [])).isEmpty()
+    alone = near_duplicates.near_duplicate_components(documents(spark, ["a b c d e f", None, "g h i j k l"]))
+    assert all(r.kept for r in alone.collect())
+
+
 def test_copies_in_a_crowd_with_one_template_are_found(spark):
     rng = random.Random(8)
     word = lambda: f"w{rng.randrange(10 ** 9)}"
