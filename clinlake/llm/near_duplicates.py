@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm.components import connected_components
@@ -22,6 +22,8 @@ from clinlake.llm.words import mix, sequence_hashes, text_slices, word_hashes
 from clinlake.sources.sinks import saved
 
 SHINGLE_WORDS, PER_COLLECTION, NEIGHBOURS = 5, 3, 6
+#: Longs of a set's parity sketch.
+SKETCH_LONGS = 4
 #: The chance that a pair at the threshold shares no table is kept under this.
 MISSED = 0.00025
 
@@ -48,15 +50,33 @@ def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> Iterator[np.ndarray
                 yield sequence_hashes(words[a:b], b - a) if b > a else words[:0]
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """A set's parity sketch: each shingle flips one of its bits."""
+    counts = np.bincount((shingles % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS)
+    return np.packbits(counts & 1).view(np.int64)
+
+
+def can_be_similar(x: Column, y: Column, percent: int) -> Column:
+    """Whether two sets (structs of size and sketch) can be ``percent`` % similar.
+
+    Each shingle that only one of them has flips one bit of difference between their
+    sketches, so they differ in at least as many shingles as bits. Never wrong about
+    similar sets; sets that differ in far more shingles than there are bits pass too."""
+    bits = [F.bit_count(F.get(x["sketch"], F.lit(i)).bitwiseXOR(F.get(y["sketch"], F.lit(i)))) for i in range(SKETCH_LONGS)]
+    return (100 + percent) * sum(bits[1:], bits[0]) <= (100 - percent) * (x["size"] + y["size"])
+
+
 def signatures(collections: int):
-    """From (doc_id, text): the set's size, its 128-bit fingerprint and a key per collection."""
+    """From (doc_id, text): the set's size, its 128-bit fingerprint, a key per collection and
+    its parity sketch."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draw = mix(np.arange(1, 2 * collections * PER_COLLECTION + 1, dtype=np.uint64)) | np.uint64(1)
         flip, times = draw.reshape(2, -1)
         for batch in batches:
-            sizes, prints, keys = [], [], []
+            sizes, prints, keys, sketches = [], [], [], []
             for shingles in shingle_sets(batch["text"]):
                 sizes.append(len(shingles))
+                sketches.append(parities(shingles))
                 if len(shingles):
                     least = np.min([((part ^ flip) * times).min(0) for part in np.array_split(
                         shingles[:, None], len(shingles) // 50_000 + 1)], axis=0)
@@ -67,8 +87,9 @@ def signatures(collections: int):
                     keys.append(None)
                     prints.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.string()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "keys"])
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.string()),
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_id", "keys", "sketch"])
     return sign
 
 
@@ -140,13 +161,16 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     that it met in any table, which settles large groups with one comparison a document.
     Where a table's bucket still holds different groups, its members are compared with
     its smallest id and with their next ``NEIGHBOURS`` in an order that differs by table.
-    That is every pair of a small bucket. Members of larger ones that hold different groups
+    That is every pair of a small bucket. Pairs whose sketches differ too much to be
+    similar (``can_be_similar``) are dropped before their texts are read. Members of larger ones that hold different groups
     even then are compared with all that can be similar (``pairs_by_rare_shingles``).
     """
     docs, collections = docs.select("doc_id", "text"), collections_for(percent)
-    signed = saved(docs.mapInArrow(signatures(collections), "doc_id long, n_shingles long, set_id string, keys array<long>"))
+    signed = saved(docs.mapInArrow(signatures(collections),
+                                    "doc_id long, n_shingles long, set_id string, keys array<long>, sketch array<long>"))
     classes = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
+        F.min("doc_id").alias("id"), F.first("keys").alias("keys"),
+        F.first(F.struct(F.col("n_shingles").alias("size"), "sketch")).alias("set"))
     tables = F.array(*[F.xxhash64(F.lit(i * collections + j), F.get("keys", F.lit(i)), F.get("keys", F.lit(j)))
                        for i, j in combinations(range(collections), 2)])
     entries = classes.select("id", F.explode(tables).alias("key"))
@@ -155,15 +179,17 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     nearest = met.where("leader <> id").groupBy(F.col("id").alias("b")).agg(F.min("leader").alias("a"))
     first = _confirm(nearest, docs, percent)
 
-    entries, met = met, met.join(connected_components(first), "id", "left").withColumn("found", F.coalesce("component", "id"))
-    open_keys = met.groupBy("key").agg(F.min("found").alias("low"), F.max("found").alias("high"),
-                                       F.min_by("found", "id").alias("leader_found")).where("low <> high")
+    member = classes.join(connected_components(first), "id", "left").select(
+        "id", F.struct("id", F.coalesce("component", "id").alias("found"), "set").alias("member"))
+    entries, met = met, met.join(member, "id")
+    open_keys = met.groupBy("key").agg(F.min("member.found").alias("low"), F.max("member.found").alias("high"),
+                                       F.min_by("member", "id").alias("first_member")).where("low <> high")
     # Buckets beyond some 10,000 members are dealt over several tasks.
     order = Window.partitionBy("key", F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("n") / 10_000))).orderBy(F.xxhash64("key", "id"))
-    near = met.join(open_keys, "key").select("id", "found", F.array(
-        F.struct(F.col("leader").alias("id"), F.col("leader_found").alias("found")),
-        *[F.lead(F.struct("id", "found"), k).over(order) for k in range(1, NEIGHBOURS + 1)]).alias("next"))
-    others = F.filter("next", lambda x: x["found"] != F.col("found"))
+    near = met.join(open_keys, "key").select("id", "member", F.array(
+        "first_member", *[F.lead("member", k).over(order) for k in range(1, NEIGHBOURS + 1)]).alias("next"))
+    others = F.filter("next", lambda x: (x["found"] != F.col("member.found"))
+                      & can_be_similar(x["set"], F.col("member.set"), percent))
     pairs = near.select("id", F.explode(others).alias("x")) \
         .select(F.least("id", "x.id").alias("a"), F.greatest("id", "x.id").alias("b")).distinct()
     second = _confirm(pairs.join(nearest, ["a", "b"], "left_anti"), docs, percent)

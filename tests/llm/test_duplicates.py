@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clinlake.llm import decontaminate, near_duplicates, repeated_text
 from clinlake.llm.lookup import rows_near
@@ -85,6 +86,21 @@ def test_copies_in_a_crowd_with_one_template_are_found(spark):
     assert len(set(group.values())) == 2000
 
 
+def test_sketches_rule_out_different_sets_only(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for size in [1, 2, 7, 40, 150, 900, 20_000]:
+        for changed in [0, 0.02, 0.08, 0.09, 0.3, 1]:
+            x = np.unique(mix(rng.integers(0, 1 << 62, size).astype(np.uint64)))
+            y = np.unique(np.concatenate([x[int(changed * size):], mix(rng.integers(0, 1 << 62, int(changed * size)).astype(np.uint64))]))
+            share = len(np.intersect1d(x, y)) / len(np.union1d(x, y))
+            rows.append((share, *((len(s), near_duplicates.parities(s).tolist()) for s in (x, y))))
+    sets = spark.createDataFrame(rows, "share double, " + ", ".join(f"{c} struct<size: long, sketch: array<long>>" for c in "xy"))
+    got = sets.select("share", "x.size", near_duplicates.can_be_similar(F.col("x"), F.col("y"), 85).alias("can")).collect()
+    assert all(r.can for r in got if r.share >= 0.85)
+    assert not any(r.can for r in got if r.share < 0.6 and 7 <= r.size <= 150)
+
+
 def test_repeated_passages_equal_counting_all_windows(spark, texts):
     words, n = [WORD.findall(t or "") for t in texts], 35
     seen = {}
