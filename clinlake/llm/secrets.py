@@ -20,6 +20,8 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS, HEX = r"AKIA[A-Z0-9]{14,}+", r"[0-9a-f]{16,}+"
 SYMBOLS = string.ascii_letters + string.digits + "+/_=-"
 TOKEN = r"[A-Za-z0-9+/_=-]{16,}+"
+#: Only tokens with a digit or of letters alone are scored: rules such as "=====" are neither.
+SCORED = "[0-9]|^[A-Za-z]+$"
 IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_-]{7,}+"
 
 
@@ -76,8 +78,8 @@ def fit_markov(samples: DataFrame) -> list[float] | None:
 
 
 def random_strings(text: Column, ratios: list[float] | None, margin: float = 0.5) -> Column:
-    """Spans of tokens of 16 or more characters, with a digit, whose log-likelihood ratio
-    is over ``margin`` per character; none without a model."""
+    """Spans of tokens of 16 or more characters, with a digit or of letters alone, whose
+    log-likelihood ratio is over ``margin`` per character; none without a model."""
     if ratios is None:
         return F.array().cast(SPAN)
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
@@ -85,8 +87,8 @@ def random_strings(text: Column, ratios: list[float] | None, margin: float = 0.5
     likely = lambda token: F.aggregate(
         F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
         lambda total, i: total + F.get(table, at(token, i) * len(SYMBOLS) + at(token, i + 1)))
-    digit = F.rlike(text, F.lit("[0-9]"))
-    return F.filter(spans_where(digit, find_spans(text, TOKEN, 3)), lambda s: F.rlike(s["text"], F.lit("[0-9]"))
+    long = F.rlike(text, F.lit("[A-Za-z0-9+/_=-]{16}"))
+    return F.filter(spans_where(long, find_spans(text, TOKEN, 3)), lambda s: F.rlike(s["text"], F.lit(SCORED))
                     & (likely(s["text"]) > margin * F.length(s["text"])))
 
 
