@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.llm.lookup import literal_table
+from clinlake.sources.sinks import saved
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern of the rank files. White space means Unicode white space.
@@ -82,7 +83,8 @@ def common_words(docs: DataFrame, ranks: dict[str, int], max_docs: int) -> pa.Ta
     """Words used more than once in some ``max_docs`` random documents, with their ids."""
     rank = literal_table(((piece, str(r)) for piece, r in ranks.items()), spread=1)
     sample = docs.sample(min(1.0, max_docs / max(1, docs.count())), 5)
-    words = sample.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count().where("count > 1")
+    # Counted first: a plan with a shuffle is planned several times, each time with the whole rank map.
+    words = saved(sample.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count().where("count > 1"))
     merged = words.select("word", merge_word(F.col("word"), rank).alias("parts")).toArrow().combine_chunks()
     parts = pa.concat_arrays(merged["parts"].chunks or [pa.array([], pa.list_(pa.string()))])
     at = pc.index_in(parts.flatten(), value_set=pa.array(ranks.keys(), pa.string()))
