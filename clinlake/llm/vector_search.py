@@ -157,7 +157,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     queries = queries.groupBy("dim", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")) \
         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries")) \
         .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-    found = queries.join(index, ["dim", "shard"]).select("queries", "ids", "vectors", "graph", "centre") \
+    # Spark sizes the queries before they are copied for each shard, so left alone it would
+    # gather all copies on the driver to broadcast them.
+    found = queries.hint("merge").join(index, ["dim", "shard"]).select("queries", "ids", "vectors", "graph", "centre") \
         .mapInPandas(search_shards(k + 1), "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     found = found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).drop("n")

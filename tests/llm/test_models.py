@@ -99,6 +99,17 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert found >= 0.95 * 5 * 24
 
 
+def test_queries_are_not_gathered_for_all_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD", 20)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(3).normal(size=(400, 4)))]
+    found = vector_search.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    assert found.count() == 8 * 5
+    found.collect()
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+             if "Join [" in line and "shard#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_token_ids_equal_the_tokenizer_library(spark):
     ranks = byte_bpe.read_ranks()
     with open(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE), "rb") as lines:
