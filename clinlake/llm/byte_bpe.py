@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm.lookup import literal_table
+from clinlake.llm.lookup import let, literal_table
 from clinlake.sources.sinks import saved
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -62,19 +62,14 @@ def merge_word(word: Column, rank: Callable[[Column], Column]) -> Column:
                      F.concat(F.slice(ranks, F.lit(1), i), rest(ranks, i + 2)), i)
 
     def step(s: Column) -> Column:
-        return F.when(s["last"] < 0, s).otherwise(_let(refreshed(s), lambda ranks: F.when(
+        return F.when(s["last"] < 0, s).otherwise(let(refreshed(s), lambda ranks: F.when(
             F.array_min(ranks) == NO_RANK, state(s["parts"], ranks, F.lit(-1))).otherwise(
-                _let(F.array_position(ranks, F.array_min(ranks)).cast("int"), lambda i: merge(s, ranks, i)))))
+                let(F.array_position(ranks, F.array_min(ranks)).cast("int"), lambda i: merge(s, ranks, i)))))
 
-    return _let(single, lambda parts: F.aggregate(
+    return let(single, lambda parts: F.aggregate(
         parts, state(parts, F.transform(parts, lambda _: F.lit(0)), F.lit(0)), lambda s, _: step(s), lambda s: s["parts"]))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once and use it by name."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def split_words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
@@ -147,7 +142,7 @@ def decode(ids: Column, ranks: dict[str, int]) -> Column:
     An id without a piece gives null."""
     by_id = {r: piece for piece, r in ranks.items()}
     pieces = F.split(F.lit(",".join(by_id.get(i, "") for i in range(max(by_id) + 1))), ",")
-    return _let(F.transform(ids, lambda i: F.nullif(F.get(pieces, i), F.lit(""))), lambda found: F.when(
+    return let(F.transform(ids, lambda i: F.nullif(F.get(pieces, i), F.lit(""))), lambda found: F.when(
         ~F.exists(found, lambda p: p.isNull()), F.unhex(F.array_join(found, ""))))
 
 

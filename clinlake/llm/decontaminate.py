@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm.lookup import literal_table, text_between
+from clinlake.llm.lookup import let, literal_table, text_between
 
 LETTERS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 SIGNS = "".join(chr(c) for c in range(128) if chr(c).lower() not in LETTERS + DIGITS)
@@ -52,11 +52,11 @@ def _hits(windows: list, k: int) -> Column:
     def items(i: Column) -> Column:
         near = find(F.concat_ws(" ", *(F.get("words", i + (j - 1)) for j in (0, k // 2, k - 1))))
         probe = F.concat(F.lit("\n"), F.array_join(F.slice("words", i, k), " "), F.lit("\t"))
-        return F.when(near.isNotNull(), F.when(F.contains(near, probe), text_between(near, probe, "\n")))
+        return let(near, lambda x: F.when(x.isNotNull(), F.when(F.contains(x, probe), text_between(x, probe, "\n"))))
 
     starts = F.when(F.size("words") >= k, F.sequence(F.lit(1), F.size("words") - (k - 1))).otherwise(F.array().cast("array<int>"))
-    return F.transform(F.filter(starts, lambda i: items(i).isNotNull()), lambda i: F.struct(
-        i.alias("start"), F.lit(k).alias("n_words"), items(i).alias("items")))
+    return F.filter(F.transform(starts, lambda i: F.struct(
+        i.alias("start"), F.lit(k).alias("n_words"), items(i).alias("items"))), lambda hit: hit["items"].isNotNull())
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, n: int = 10,

@@ -16,6 +16,12 @@ ID_BITS = 1 << 24
 BUCKET, ENTRY, VALUE = "\x1c", "\x1e", "\x1f"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once and use it by name. It stands in the plan once, so a table in
+    it is held once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def text_between(text: Column, before: Column, after: str) -> Column:
     """What follows the last ``before`` in ``text``, up to the next ``after``."""
     rest = F.call_function("substring_index", text, before, F.lit(-1))
@@ -43,7 +49,7 @@ def literal_table(entries: Iterable[tuple[str, str]], spread: int = 4) -> Callab
     def find(key: Column) -> Column:
         bucket = F.get(table, F.crc32(key).bitwiseAND(F.lit(size - 1)).cast("int"))
         probe = F.concat(F.lit(ENTRY), key, F.lit(VALUE))
-        return F.when(F.contains(bucket, probe), text_between(bucket, probe, ENTRY))
+        return let(bucket, lambda b: F.when(F.contains(b, probe), text_between(b, probe, ENTRY)))
 
     return find
 

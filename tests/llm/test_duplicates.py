@@ -167,6 +167,12 @@ def test_benchmark_text_is_found_word_by_word(spark):
         decontaminate.find_benchmark_text(docs, benchmark, max_windows=1)
 
 
+def test_plans_hold_the_benchmark_once(spark):
+    benchmark = spark.createDataFrame([("a", "zebra " * 3)], "item_id string, text string")
+    plan = decontaminate.remove_contaminated(documents(spark, ["a zebra", "b"]), benchmark)._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("zebra zebra zebra\t") == 1
+
+
 def test_empty_tables(spark):
     none, benchmark = documents(spark, []), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.near_duplicate_components(none).count() == 0
