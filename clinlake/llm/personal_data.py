@@ -26,7 +26,11 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 #: Stands for each character of a known span while its surroundings are read.
 HIDDEN = "\x00"
-FILTER_WORDS = 1 << 14
+FILTER_WORDS = 1 << 16
+#: What a token after a pattern is: a seed, a longer token with a digit, or any other word.
+SEED, LONG, OTHER = range(3)
+#: Up to this many scored patterns travel with the tasks (some 50 MB); more are shuffled.
+SENT_PATTERNS = 1_000_000
 
 
 def _digits(text: Column) -> Column:
@@ -55,34 +59,59 @@ def fixed_personal_data(text: Column) -> Column:
     return F.concat(spans_where(F.contains(text, F.lit("@")), find_spans(text, EMAIL, 0)), ip, card, phone)
 
 
+def word_graph(tokens: DataFrame) -> DataFrame:
+    """One row for each token of ``tokens`` (pattern, token, kind), with the distinct patterns
+    before it: ``seeded``, ``long`` and ``others``, by the least kind they have there.
+
+    Patterns are numbers, so a link takes 8 bytes, and copies are dropped before the shuffle."""
+    of_kind = lambda kind: F.collect_set(F.when(F.col("kind") == kind, F.col("pattern")))
+    sets = tokens.groupBy("token").agg(of_kind(SEED).alias("seeded"), of_kind(LONG).alias("long"), of_kind(OTHER).alias("others"))
+    return sets.select("token", "seeded", F.array_except("long", "seeded").alias("long"),
+                       F.array_except(F.array_except("others", "long"), F.col("seeded")).alias("others"))
+
+
 def trusted_patterns(tokens: DataFrame, turns: int = 3, support: int = 3, trust: float = 0.7) -> DataFrame:
-    """Patterns that introduce identifiers, from ``tokens`` (pattern, token, seed).
+    """Patterns that introduce identifiers, from ``tokens`` (pattern as a long, token, kind).
 
     Each turn scores a pattern by the sum of its tokens' scores over their number plus
     one, and each token that is no seed by its best pattern. Distinct tokens count, so
-    copies of a text add nothing. Returns ``pattern`` for those with ``support`` tokens
-    and a score of ``trust`` or more."""
-    edges = saved(tokens.groupBy("pattern", "token").agg(F.max("seed").alias("seed")))
-    scores = edges.select("token", F.col("seed").cast("double").alias("score")).groupBy("token").agg(F.max("score").alias("score"))
-    for _ in range(turns):
-        patterns = saved(edges.join(scores, "token").groupBy("pattern").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("score"), F.count("*").alias("n")).where(F.col("n") >= support))
-        scores = edges.join(patterns, "pattern", "left").groupBy("token").agg(F.greatest(
-            F.max(F.col("seed").cast("double")), F.coalesce(F.max("score"), F.lit(0.0))).alias("score"))
+    copies of a text add nothing; those of kind ``OTHER`` count only after patterns that a
+    seed has. Returns ``pattern`` for those with ``support`` tokens and a score of ``trust``
+    or more."""
+    graph = saved(word_graph(tokens))
+    sides = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(name).alias("patterns"))
+                      for kind, name in enumerate(["seeded", "long", "others"])))
+    links = lambda words: words.withColumn("side", F.explode(sides)).select(
+        "token", "score", "side.kind", F.explode("side.patterns").alias("pattern"))
+    seed = F.when(F.size("seeded") > 0, 1.0).otherwise(0.0)
+    words = start = graph.withColumn("score", seed)
+    for turn in range(turns):
+        if turn:
+            good = patterns.where("score > 0").select("pattern", "known", F.col("score").alias("best"))
+            if good.count() <= SENT_PATTERNS:
+                good = F.broadcast(good)
+            best = links(start).join(good, "pattern").where((F.col("kind") < OTHER) | F.col("known")) \
+                .groupBy("token").agg(F.max("best").alias("best"))
+            words = graph.join(best, "token", "left").withColumn("score", F.greatest(seed, F.coalesce("best", F.lit(0.0))))
+        known = F.min("kind") == SEED
+        total = lambda value: F.when(known, F.sum(value)).otherwise(F.sum(F.when(F.col("kind") < OTHER, value)))
+        patterns = saved(links(words).groupBy("pattern").agg(
+            known.alias("known"), (total(F.col("score")) / (total(F.lit(1)) + 1)).alias("score"), total(F.lit(1)).alias("n"))
+            .where(F.col("n") >= support))
     return patterns.where(F.col("score") >= trust).select("pattern")
 
 
-def _slot(pattern: Column) -> Column:
-    return F.pmod(F.xxhash64(pattern), F.lit(64 * FILTER_WORDS))
+def _slots(pattern: Column) -> list[Column]:
+    return [F.pmod(part, F.lit(64 * FILTER_WORDS)) for part in (F.xxhash64(pattern), F.shiftright(F.xxhash64(pattern), 32))]
 
 
-def words_after(texts: DataFrame, patterns: DataFrame, placed: bool = False) -> DataFrame:
-    """Words of ``texts`` (doc_id, text) that follow one of ``patterns`` (pattern): doc_id,
-    pattern, token and, if ``placed``, the word's start in the text.
+def words_near(texts: DataFrame, patterns: DataFrame, placed: bool = False) -> DataFrame:
+    """Words of ``texts`` (doc_id, text) that follow one of ``patterns`` (pattern), and some
+    others: doc_id, pattern, token and, if ``placed``, the word's start in the text.
 
-    A bit for each pattern's hash, at most ``FILTER_WORDS`` longs, travels with the tasks, so
-    that few other words are joined with the patterns."""
-    slots = patterns.select(_slot(F.col("pattern")).alias("slot")).groupBy(F.expr("slot div 64").alias("at")).agg(
+    Two bits for each pattern's hash, at most ``FILTER_WORDS`` longs, travel with the tasks.
+    Words after another pattern whose bits are both set are found too."""
+    slots = patterns.select(F.explode(F.array(*_slots(F.col("pattern")))).alias("slot")).groupBy(F.expr("slot div 64").alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
     bits = [0] * FILTER_WORDS
     for r in slots.collect():
@@ -92,12 +121,14 @@ def words_after(texts: DataFrame, patterns: DataFrame, placed: bool = False) ->
     pattern = lambda i: F.lower(F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1)))
     known = lambda slot: F.get(table, F.floor(slot / 64).cast("int")).bitwiseAND(F.call_function(
         "shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))) != 0
-    places = F.when(F.size(words) > 2, F.filter(F.sequence(F.lit(2), F.greatest(F.size(words) - 1, F.lit(2))), lambda i: known(_slot(pattern(i)))))
+    places = F.when(F.size(words) > 2, F.sequence(F.lit(2), F.greatest(F.size(words) - 1, F.lit(2))))
+    for part in range(2):
+        places = F.filter(places, lambda i: known(_slots(pattern(i))[part]))
     start = lambda i: F.length("text") - F.length(F.element_at(F.split("text", r"\s+", i + 1), -1))
     found = texts.select("doc_id", "text", F.split("text", r"\s+").alias("words")).select("doc_id", F.explode(F.transform(
         places, lambda i: F.struct(pattern(i).alias("pattern"), F.get(words, i).alias("token"),
                                    *[start(i).alias("start")] * placed))).alias("x"))
-    return found.select("doc_id", "x.*").where("token <> ''").join(patterns, "pattern", "left_semi")
+    return found.select("doc_id", "x.*").where(F.col("token") != "").where(~F.contains("token", F.lit(HIDDEN)))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -111,6 +142,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = saved(docs.select("doc_id", text.alias("text"), fixed_personal_data(text).alias("base"), tokens.alias("tokens")).select(
         "doc_id", "base", placed(F.col("base")).alias("seeds"),
         placed(F.filter("tokens", lambda s: overlaps_none(s, F.col("base")))).alias("tokens")))
+    number = F.xxhash64("pattern")
     listed = lambda name: found.select("doc_id", F.explode(name).alias("t")).select(
         "doc_id", "t.span", "t.pattern", F.col("t.span.text").alias("token")).where("pattern <> ''")
     seeds, tokens = listed("seeds"), listed("tokens")
@@ -118,14 +150,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     hide = lambda t, s: F.overlay(t, F.repeat(F.lit(HIDDEN), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"])
     others = docs.select("doc_id", F.aggregate(fixed_personal_data(text), text, hide).alias("text"))
-    after = words_after(others, known).where(~F.contains("token", F.lit(HIDDEN)))
-    trusted = saved(trusted_patterns(seeds.select("pattern", "token", F.lit(True).alias("seed")).union(
-        tokens.union(after.select("doc_id", F.lit(None).alias("span"), "pattern", "token")).select("pattern", "token", F.lit(False)))))
+    of_kind = lambda rows, kind: rows.select(number.alias("pattern"), "token", F.lit(kind).alias("kind"))
+    trusted = saved(trusted_patterns(of_kind(seeds, SEED).union(of_kind(tokens, LONG)).union(of_kind(words_near(others, known), OTHER))))
+    after_trusted = lambda rows: rows.join(trusted.withColumnRenamed("pattern", "number"), number == F.col("number"), "left_semi")
 
-    words = words_after(others, trusted.join(known, "pattern", "left_semi"), placed=True).where(~F.contains("token", F.lit(HIDDEN))) \
+    introducing = after_trusted(known)
+    words = words_near(others, introducing, placed=True).join(introducing, "pattern", "left_semi") \
         .select("doc_id", F.struct("start", (F.col("start") + F.length("token")).alias("end"), F.lit(4).alias("kind"),
                                    F.col("token").alias("text")).alias("span"))
-    new = tokens.join(trusted, "pattern", "left_semi").select("doc_id", "span").union(words) \
+    new = after_trusted(tokens).select("doc_id", "span").union(words) \
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("span")).alias("new"))
     return found.join(new, "doc_id", "left").select(
         "doc_id", "base", F.concat("base", F.coalesce("new", F.array().cast(SPAN))).alias("spans"))
